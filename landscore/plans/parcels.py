@@ -359,7 +359,7 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 def listings(parsed: DataFrame) -> DataFrame:
     """Accepted lines in the layout of the current-parcel table."""
     return accepted_lines(parsed).select(
-        field(CLIP_FIELD).cast("bigint").alias("clip"),
+        field(CLIP_FIELD).try_cast("bigint").alias("clip"),
         empty_to_null(field(STATE_FIELD)).alias("situs_state"),
         empty_to_null(field("FIPS CODE")).alias("fips_code"),
         empty_to_null(field(CODE_FIELD)).alias("property_indicator_code"),
@@ -424,7 +424,7 @@ def _latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | N
 def parcel_duplicate_clips(spark: SparkSession, root: str) -> DataFrame:
     """CLIPs listed more than once, with how their listings differ."""
     p = accepted_lines(parse_lines(read_parcel_lines(spark, root)))
-    rows = p.select(field(CLIP_FIELD).cast("bigint").alias("clip"), "archive",
+    rows = p.select(field(CLIP_FIELD).try_cast("bigint").alias("clip"), "archive",
                     F.coalesce(field("TOTAL VALUE CALCULATED"), F.lit("")).alias("value_text"),
                     "stripped")
     g = rows.groupBy("clip").agg(

@@ -136,24 +136,30 @@ def district_adjacency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Smallest reachable node per node by minimum-label propagation.
+    """Smallest reachable node per node, by minimum-label propagation with
+    pointer jumping.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected). Each round lets every node take the smallest label among
-    itself and its neighbours, until no label changes; the number of rounds
-    is bounded by the graph's diameter. Labels are checkpointed each round
-    so the plan stays short and a lost executor recomputes one round only.
+    (undirected). Each round every node takes the smallest label among its
+    own and its neighbours', then the label of that label (pointer jumping),
+    which shortens chains quickly. Labels always name a node of the same
+    component, so at the fixed point every component carries its smallest
+    node. Labels are checkpointed each round so the plan stays short and a
+    lost executor recomputes one round only.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_iterations):
         offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
             .select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")) \
-            .checkpoint()
+        hop = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        jumped = hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("up")),
+                          "label", "left") \
+            .select("node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
+        new = jumped.checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

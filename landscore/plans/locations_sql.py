@@ -150,3 +150,12 @@ SELECT entitycd,
 FROM school_directory
 QUALIFY row_number() OVER (PARTITION BY entitycd ORDER BY updated_at DESC, objectid DESC) = 1
 """
+
+TILE_FETCH_HOURLY_SQL = f"""
+WITH {CLASSIFIED}
+SELECT date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS window_start, count(*) AS responses,
+       count(*) FILTER (WHERE category = 'complete') AS complete_rows,
+       count(*) FILTER (WHERE category = 'truncated') AS truncated_rows,
+       count(*) FILTER (WHERE category IN ('http', 'invalid', 'error')) AS failed_rows
+FROM cls GROUP BY 1
+"""

@@ -206,7 +206,7 @@ def measure_means(rows: DataFrame, enrolled: str = "enrolled") -> DataFrame:
 def _score(rows: DataFrame, required_extra: list[str]) -> DataFrame:
     """Attach means, impute the sentinel and compute score and log."""
     means = measure_means(rows)
-    scored = rows.join(means, "school_year")
+    scored = null_safe_join(rows, means, ["school_year"], "inner")
     e2 = impute_sentinel(F.col("enrolled"), F.col("mean_enrolled"))
     scored = scored.withColumn("total_enrolled", e2)
     score = score_with_fallback(

@@ -3,7 +3,8 @@
 Rows are current Michigan parcels with a positive value, a positive living
 area and both coordinates. Parcels whose CLIP is divisible by 5 are held out;
 the model learns only from the others. Features: living area, coordinates,
-county, property code and use description (indexed), the district's mean log
+county, property code and use description (target-encoded from the
+training rows: smoothed mean log value per category), the district's mean log
 education score and the number and mean log score of scored schools within
 five kilometres. The label is ln(value); predictions are exp of the model's
 output, so they are always positive. Training is a Spark ML pipeline
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +56,35 @@ def model_rows(spark: SparkSession, root: str, school_year: str = DEFAULT_SCHOOL
     )
 
 
+SMOOTHING = 20.0
+
+
+def target_encoders(train: DataFrame, mu: float) -> dict[str, DataFrame]:
+    """Per categorical column: mean label per value, shrunk towards the
+    overall mean ``mu``, from training rows only. Tables are as large as the
+    number of distinct values."""
+    out = {}
+    for c in CATEGORICAL:
+        stats = train.groupBy(c).agg(F.sum("label").alias("s"), F.count(F.lit(1)).alias("n"))
+        out[c] = stats.select(
+            c, ((F.col("s") + F.lit(SMOOTHING * mu)) / (F.col("n") + F.lit(SMOOTHING)))
+            .alias(f"{c}_enc"))
+    return out
+
+
+def encode(rows: DataFrame, encoders: dict[str, DataFrame], mu: float) -> DataFrame:
+    for c, table in encoders.items():
+        rows = rows.join(table, c, "left").withColumn(
+            f"{c}_enc", F.coalesce(F.col(f"{c}_enc"), F.lit(mu)))
+    return rows
+
+
 def pipeline(max_iter: int = 80, max_depth: int = 6) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_idx" for c in CATEGORICAL],
+    assembler = VectorAssembler(inputCols=NUMERIC + [f"{c}_enc" for c in CATEGORICAL],
                                 outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter,
-                       maxDepth=max_depth, maxBins=128, stepSize=0.1, seed=SEED)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+                       maxDepth=max_depth, maxBins=64, stepSize=0.1, seed=SEED)
+    return Pipeline(stages=[assembler, gbt])
 
 
 def holdout(col: str = "clip"):
@@ -70,11 +92,19 @@ def holdout(col: str = "clip"):
 
 
 def train_and_predict(rows: DataFrame, model_path: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit on non-held-out rows, save the model and its encoders under
+    ``model_path``, and predict the held-out rows."""
+    spark = rows.sparkSession
     train = rows.where(~holdout())
-    test = rows.where(holdout())
-    model = pipeline().fit(train)
-    model.write().overwrite().save(model_path)
-    pred = PipelineModel.load(model_path).transform(test)
+    mu = train.agg(F.avg("label")).first()[0]
+    encoders = target_encoders(train, mu)
+    for c, table in encoders.items():
+        table.write.mode("overwrite").parquet(f"{model_path}/encoders/{c}")
+    encoders = {c: spark.read.parquet(f"{model_path}/encoders/{c}") for c in encoders}
+    model = pipeline().fit(encode(train, encoders, mu))
+    model.write().overwrite().save(f"{model_path}/pipeline")
+    test = encode(rows.where(holdout()), encoders, mu)
+    pred = PipelineModel.load(f"{model_path}/pipeline").transform(test)
     return model, pred.select("clip", F.col("total_value_calculated").alias("actual"),
                               F.exp("prediction").alias("predicted"))
 
@@ -85,8 +115,8 @@ def holdout_quality(pred: DataFrame) -> dict:
     la, lp = F.ln("actual"), F.ln("predicted")
     m = pred.select(
         F.avg(la).alias("mean_la"), F.count(F.lit(1)).alias("n"),
-        F.percentile(F.abs(F.col("predicted") - F.col("actual")) / F.col("actual"), 0.5)
-        .alias("median_rel_error")).first()
+        F.percentile_approx(F.abs(F.col("predicted") - F.col("actual")) / F.col("actual"),
+                            0.5, 100000).alias("median_rel_error")).first()
     ss = pred.select(F.sum(F.pow(la - lp, 2)).alias("res"),
                      F.sum(F.pow(la - F.lit(m.mean_la), 2)).alias("tot")).first()
     r2 = 1 - ss.res / ss.tot if ss.tot else None
@@ -95,8 +125,9 @@ def holdout_quality(pred: DataFrame) -> dict:
 
 def parcel_value_model(spark: SparkSession, root: str, model_path: str | None = None,
                        school_year: str = DEFAULT_SCHOOL_YEAR) -> DataFrame:
-    """Train on non-held-out parcels, save the model and its holdout quality
-    next to it (``<model_path>/quality.json``), and return the predictions."""
+    """Train on non-held-out parcels, save the model (``<model_path>/pipeline``
+    and ``/encoders``) and its holdout quality as JSON text
+    (``<model_path>/quality``), and return the predictions."""
     model_path = model_path or work_path(spark, "parcel_value_model")
     rows = model_rows(spark, root, school_year).checkpoint()
     _, pred = train_and_predict(rows, model_path)

@@ -85,12 +85,14 @@ def mi_parcel_points(spark: SparkSession, root: str, state: str = "MI") -> DataF
         & F.col("block_level_longitude").isNotNull())
 
 
-def parcel_district_pairs(spark: SparkSession, root: str) -> DataFrame:
+def parcel_district_pairs(spark: SparkSession, root: str, carry: tuple = ()) -> DataFrame:
+    """Distinct (clip, district_code) pairs, plus ``carry`` parcel columns."""
     parcels = mi_parcel_points(spark, root).select(
-        "clip", F.col("block_level_longitude").alias("lon"), F.col("block_level_latitude").alias("lat"))
+        "clip", *carry, F.col("block_level_longitude").alias("lon"),
+        F.col("block_level_latitude").alias("lat"))
     bounds = boundaries_from_shapes(read_shapes(spark, root))
-    return points_in_polygons(parcels, bounds, "lon", "lat").select("clip", "district_code") \
-        .distinct()
+    return points_in_polygons(parcels, bounds, "lon", "lat") \
+        .select("clip", "district_code", *carry).dropDuplicates(["clip", "district_code"])
 
 
 def parcels_in_district(spark: SparkSession, root: str) -> DataFrame:
@@ -115,9 +117,7 @@ def school_district_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def district_parcel_summary(spark: SparkSession, root: str) -> DataFrame:
     """Parcel counts and value per district, districts without parcels included."""
-    pairs = parcel_district_pairs(spark, root)
-    cur = current_parcels(spark, root).select("clip", "total_value_calculated", "size_living")
-    j = pairs.join(cur, "clip")
+    j = parcel_district_pairs(spark, root, ("total_value_calculated", "size_living"))
     v, s = F.col("total_value_calculated"), F.col("size_living")
     both = (v > 0) & (s > 0)
     stats = j.groupBy("district_code").agg(
@@ -145,10 +145,9 @@ def district_year_scores(spark: SparkSession, root: str, school_year: str) -> Da
 def parcel_with_district_score(spark: SparkSession, root: str,
                                school_year: str = DEFAULT_SCHOOL_YEAR) -> DataFrame:
     """Parcel and district pairs with value, size and the district's score."""
-    pairs = parcel_district_pairs(spark, root)
-    cur = current_parcels(spark, root).select("clip", "total_value_calculated", "size_living")
+    pairs = parcel_district_pairs(spark, root, ("total_value_calculated", "size_living"))
     scores = district_year_scores(spark, root, school_year)
-    j = pairs.join(cur, "clip").join(scores, "district_code", "left")
+    j = null_safe_join(pairs, scores, ["district_code"], "left")
     return j.select("clip", "district_code", "total_value_calculated", "size_living",
                     F.coalesce("score_rows", F.lit(0)).cast("bigint").alias("score_rows"),
                     "district_log_score")

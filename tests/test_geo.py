@@ -314,3 +314,72 @@ def test_request_urls_decode(spark, data_dir):
         assert q["where"] == lc.WHERE_CLAUSE
         for k, v in lc.REQUEST_PARAMS.items():
             assert q[k] == v
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_district_features_from_pairs(spark, data_dir, scale):
+    from landscore.plans import education as ed
+    root = os.path.join(data_dir, scale)
+    pairs = {(r.clip, r.district_code) for r in sp.parcels_in_district(spark, root).collect()}
+    cur = {r.clip: r for r in pc.current_parcels(spark, root).collect()}
+    codes = {r.district_code for r in dj.district_boundaries(spark, root).collect()}
+    summary = {r.district_code: r for r in sp.district_parcel_summary(spark, root).collect()}
+    assert set(summary) == codes
+    for code in codes:
+        clips = [c for c, d in pairs if d == code]
+        vals = [cur[c].total_value_calculated for c in clips]
+        valued = [v for v in vals if v is not None and v > 0]
+        both = [(cur[c].total_value_calculated, cur[c].size_living) for c in clips
+                if (cur[c].total_value_calculated or 0) > 0 and (cur[c].size_living or 0) > 0]
+        s = summary[code]
+        assert s.parcels == len(clips) and s.valued == len(valued)
+        assert (s.avg_value is None) == (not valued)
+        if valued:
+            assert math.isclose(s.avg_value, sum(valued) / len(valued), rel_tol=1e-9)
+        if both:
+            assert math.isclose(s.value_per_sqft, sum(v for v, _ in both) / sum(a for _, a in both),
+                                rel_tol=1e-9)
+        else:
+            assert s.value_per_sqft is None
+    dscores = {}
+    for r in ed.district_scores(spark, root).where(F.col("school_year") == "2022-23").collect():
+        dscores.setdefault(r.district_code, []).append(r.log_correct_education_score)
+    feats = {(r.clip, r.district_code): r for r in sp.parcel_with_district_score(spark, root).collect()}
+    assert set(feats) == pairs
+    for (clip, code), r in feats.items():
+        logs = dscores.get(code, [])
+        finite = [x for x in logs if x is not None and math.isfinite(x)]
+        assert r.score_rows == len(logs)
+        assert r.total_value_calculated == cur[clip].total_value_calculated
+        if finite:
+            assert math.isclose(r.district_log_score, sum(finite) / len(finite), rel_tol=1e-9)
+        else:
+            assert r.district_log_score is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_mismatch_bbox_and_layers(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    bounds = [r for r in dj.district_boundaries(spark, root).collect()]
+    with_geom = [(r.district_code, _as_dicts(r.geometry)) for r in bounds if r.geometry is not None]
+    directory = duck(root).sql("SELECT objectid, entitycd, dcode, latitude, longitude "
+                               "FROM school_directory").fetchall()
+    got = {r.objectid: r for r in sp.school_district_mismatch(spark, root).collect()}
+    placed = [d for d in directory if d[3] is not None and d[4] is not None]
+    assert set(got) == {d[0] for d in placed}
+    for oid, code, dcode, lat, lon in placed:
+        inside = [c for c, g in with_geom if py_contains(g, lon, lat)]
+        located = min(inside) if inside else None
+        assert got[oid].located_district == located
+        assert got[oid].matches == (located is not None and int(dcode) == located)
+    box = {r.objectid: r for r in dj.district_bbox(spark, root).collect()}
+    for r in bounds:
+        if r.geometry is None:
+            assert r.objectid not in box
+            continue
+        pts = [p for poly in r.geometry for ring in poly for p in ring]
+        b = box[r.objectid]
+        assert (b.min_lon, b.max_lon) == (min(p.x for p in pts), max(p.x for p in pts))
+        assert (b.min_lat, b.max_lat) == (min(p.y for p in pts), max(p.y for p in pts))
+    layer = {r.objectid: r for r in sp.district_polygons_with_scores(spark, root).collect()}
+    assert set(layer) == {r.objectid for r in bounds}

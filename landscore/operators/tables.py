@@ -120,3 +120,35 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns absent from a frame become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
+
+
+def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Full outer join with NULL-safe keys, written as an inner join plus the
+    unmatched rows of each side.
+
+    The result equals ``null_safe_join(..., "full")``. Adaptive execution can
+    split a hot key of the inner (many-to-many) part across tasks, which it
+    does not do for full outer joins.
+    """
+    inner = null_safe_join(left, right, keys, "inner", suffixes)
+    cols = inner.columns
+    clash = (set(left.columns) & set(right.columns)) - set(keys)
+    lsuf, rsuf = suffixes
+    lnames = {c: (c + lsuf if c in clash else c) for c in left.columns if c not in keys}
+    rnames = {c: (c + rsuf if c in clash else c) for c in right.columns if c not in keys}
+
+    def unmatched(a: DataFrame, b: DataFrame) -> DataFrame:
+        bk = b.select(*[F.col(f"`{k}`").alias(f"__k_{i}") for i, k in enumerate(keys)]).distinct()
+        cond = reduce(lambda x, y: x & y,
+                      [a[f"`{k}`"].eqNullSafe(bk[f"__k_{i}"]) for i, k in enumerate(keys)])
+        return a.join(bk, cond, "left_anti")
+
+    lonly = unmatched(left, right).select(
+        *[F.col(f"`{k}`") for k in keys], *[F.col(f"`{c}`").alias(n) for c, n in lnames.items()],
+        *[F.lit(None).cast(right.schema[c].dataType).alias(n) for c, n in rnames.items()])
+    ronly = unmatched(right, left).select(
+        *[F.col(f"`{k}`") for k in keys],
+        *[F.lit(None).cast(left.schema[c].dataType).alias(n) for c, n in lnames.items()],
+        *[F.col(f"`{c}`").alias(n) for c, n in rnames.items()])
+    return inner.unionByName(lonly.select(*cols)).unionByName(ronly.select(*cols))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import code_bigint, strict_measure_value
 from ..operators.scoring import (impute_sentinel, log_score,
                                  score_with_fallback)
-from ..operators.tables import first_by_order, null_safe_join
+from ..operators.tables import first_by_order, null_safe_full_join, null_safe_join
 from ..sources.reports import read_report
 
 ALL_STUDENTS = "All Students"
@@ -257,7 +257,9 @@ def district_measure_rows(r: Reports) -> DataFrame:
     soc = sets["social_studies"].withColumnRenamed("raw", "soc_raw")
     enr = sets["enrollment"].withColumnRenamed("raw", "enr_raw")
     atrisk = sets["atrisk"].withColumnRenamed("raw", "cnr_raw")
-    measures = null_safe_join(null_safe_join(sci, soc, keys, "full"), enr, keys, "full")
+    # Districts are not de-duplicated, so these joins are many-to-many; the
+    # inner-plus-unmatched form lets adaptive execution split a hot district.
+    measures = null_safe_full_join(null_safe_full_join(sci, soc, keys), enr, keys)
     joined = null_safe_join(atrisk, measures, keys, "left")
     return joined.select(
         "school_year", "district_code",

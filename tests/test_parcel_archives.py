@@ -143,3 +143,17 @@ def test_master_upsert_batches_equal_one_run(spark, data_dir):
         batch = listings.where(F.pmod(F.col("line_no"), F.lit(3)) == part)
         cur = pc.upsert_parcels(cur, batch).checkpoint()
     assert sorted(map(tuple, once)) == sorted(map(tuple, cur.collect()))
+
+
+def test_extract_text_reads_back_as_records(spark, archives):
+    from landscore.sources.delimited import read_delimited
+    _, paths = archives
+    lines = read_zip_lines(spark, paths[:1])
+    out = tempfile.mkdtemp(prefix="landscore-extract-text-")
+    rows = pc.run_state_extract(spark, lines, out).collect()
+    back = read_delimited(spark, glob.glob(f"{out}/text/*/archive=a.zip/part-*"))
+    assert back.columns == HEADER_A.split("|")
+    got = sorted("|".join("" if v is None else v for v in r) for r in back.collect())
+    assert got == sorted(r.line for r in rows)
+    desc = [r["STATE USE DESCRIPTION"] for r in back.collect() if r.CLIP == "0003"]
+    assert desc == ['SHOP, 12" WALL']

@@ -30,6 +30,29 @@ def read_shapes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "district_shapes")
 
 
+# Attribute names of the state's district shapefile and their table columns.
+SHAPEFILE_FIELDS = {"OBJECTID": "objectid", "DCode": "dcode", "Name": "name",
+                    "Shape__Are": "shape_area", "Shape__Len": "shape_length", "ISD": "isd"}
+
+
+def shapes_from_shapefiles(spark: SparkSession, paths: list[str],
+                           fields: dict[str, str] | None = None) -> DataFrame:
+    """Shapefile records in the layout of the district shapes table:
+    objectid, dcode, name, shape_area, shape_length, isd, geometry (source
+    projection). ``fields`` maps attribute names to those columns."""
+    from ..sources.shapefile import read_shapefiles
+    fields = fields or SHAPEFILE_FIELDS
+    raw = read_shapefiles(spark, paths)
+    col = {v: F.col(f"`{k}`") if k in raw.columns else F.lit(None).cast("string")
+           for k, v in fields.items()}
+    return raw.select(
+        F.coalesce(col["objectid"].try_cast("bigint"), F.col("record")).alias("objectid"),
+        col["dcode"].alias("dcode"), col["name"].alias("name"),
+        col["shape_area"].try_cast("double").alias("shape_area"),
+        col["shape_length"].try_cast("double").alias("shape_length"),
+        col["isd"].alias("isd"), "geometry")
+
+
 def boundaries_from_shapes(shapes: DataFrame,
                            projection: ObliqueMercator | None = None) -> DataFrame:
     """District polygons in longitude/latitude degrees."""

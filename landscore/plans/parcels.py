@@ -315,9 +315,8 @@ def county_counts(parsed: DataFrame) -> DataFrame:
                              field(CLIP_FIELD).alias("clip"))
               .groupBy("fips_code")
               .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("clip").alias("parcels")))
-    # The grouped table has one row per county, so the total is a window
-    # over a small table.
-    total = F.sum("lines").over(Window.partitionBy())
+    # The total is a scalar subquery over the grouped table, evaluated once.
+    total = groups.agg(F.sum("lines")).scalar()
     return groups.withColumn("share", F.col("lines") / total)
 
 
@@ -465,10 +464,10 @@ def parcel_use_description_top(spark: SparkSession, root: str, k: int = 10,
     """The ``k`` most common use descriptions among current parcels of a state."""
     cur = current_parcels(spark, root).where(F.col("situs_state") == state)
     g = cur.groupBy("status_use_description").agg(F.count(F.lit(1)).alias("parcels"))
-    w = Window.orderBy(F.col("parcels").desc(), F.col("status_use_description").asc_nulls_last())
-    # One row per distinct description: a small table, ranked in one task.
-    return (g.withColumn("rank_no", F.row_number().over(w).cast("int"))
-            .where(F.col("rank_no") <= k)
+    order = [F.col("parcels").desc(), F.col("status_use_description").asc_nulls_last()]
+    # orderBy + limit keeps the top k of every partition before merging them.
+    top = g.orderBy(*order).limit(k)
+    return (top.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank_no", "status_use_description", "parcels"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import is_valid_utf8
-from ..operators.tables import first_by_order
+from ..operators.tables import first_by_order, null_safe_join
 from ..plans import parcels as pc
 from ..sources.parcels import PARCEL_LINES_SCHEMA
 from .batches import latest_batch, read_batches, write_batch
@@ -172,12 +172,11 @@ class CountyCountsStream:
             .groupBy("fips_code").agg(F.sum("lines").alias("lines"))
         seen = read_batches(self.spark, self.seen, "fips_code string, clip string") \
             .groupBy("fips_code").agg(F.count(F.lit(1)).alias("parcels"))
-        from ..operators.tables import null_safe_join
-        from pyspark.sql import Window
         j = null_safe_join(counts, seen, ["fips_code"], "left")
+        total = counts.agg(F.sum("lines")).scalar()
         return j.select("fips_code", F.col("lines").cast("bigint").alias("lines"),
                         F.coalesce("parcels", F.lit(0)).cast("bigint").alias("parcels"),
-                        (F.col("lines") / F.sum("lines").over(Window.partitionBy())).alias("share"))
+                        (F.col("lines") / total).alias("share"))
 
 
 def parcel_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

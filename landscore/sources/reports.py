@@ -70,9 +70,9 @@ def read_report_csv(spark: SparkSession, paths, name: str,
     ``columns`` maps the file's header names to the declared names; by
     default the header must already use them. ``source_file`` is the file
     name and ``line_no`` the record number plus one (the header is line 1),
-    which equals the CSV line number when no quoted cell spans lines. The
-    position is (split start, row id within the split), so numbering follows
-    file order however the file is split.
+    which equals the CSV line number when no quoted cell spans lines.
+    Numbering follows file order however the file is split, and no file is
+    gathered into one task.
     """
     schema = REPORT_SCHEMAS[name]
     data_cols = [f.name for f in schema.fields if f.name not in ("source_file", "line_no")]
@@ -89,12 +89,24 @@ def read_report_csv(spark: SparkSession, paths, name: str,
             raw = raw.withColumn(c, F.lit(None).cast("string"))
     with_file = raw.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        F.struct(F.col("_metadata.file_block_start"),
-                 F.monotonically_increasing_id()).alias("_pos"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
         *[F.col(f"`{c}`").cast("string").alias(c) for c in data_cols],
     )
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return with_file.select(
-        "source_file", (F.row_number().over(w) + 1).cast("bigint").alias("line_no"),
+    # Rows of one split are read in order by one task, so their ids are
+    # consecutive. Per split: first id and row count (a table as small as the
+    # number of splits); a row's line is the rows of earlier splits of its file
+    # plus its position in the split, plus the header line.
+    splits = with_file.groupBy("_path", "_start").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_start") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = with_file.join(F.broadcast(splits.select("_path", "_start", "_first", "_offset")),
+                              ["_path", "_start"])
+    return numbered.select(
+        "source_file",
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 2).cast("bigint").alias("line_no"),
         *data_cols,
     )

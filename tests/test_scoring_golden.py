@@ -175,3 +175,22 @@ def test_csv_round_trip(spark, reports):
     back = spark.read.option("header", True).schema(scores.schema).csv(out + "/scores")
     assert sorted(map(tuple, back.collect()), key=repr) == \
         sorted(map(tuple, scores.collect()), key=repr)
+
+
+def test_csv_line_numbers_across_splits(spark, tmp_path):
+    # Made-up rows: a file big enough to be cut into several splits.
+    path = tmp_path / "atrisk.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("DistrictCode,CollegeNotReady\n")
+        for i in range(20000):
+            f.write(f"{i:05d},{i % 97}\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        df = read_report_csv(spark, str(path), "atrisk_report", COLUMNS["atrisk_report"])
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.select("line_no", "district_code").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r.line_no, int(r.district_code)) for r in rows) == \
+        [(i + 2, i) for i in range(20000)]

@@ -44,29 +44,23 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
 
 # ------------------------------------------------------------- rings
 
+def _edges(ring: Column, f) -> Column:
+    """``f(a, b)`` for every segment (a, b) of a ring, as an array."""
+    n = F.size(ring)
+    return F.zip_with(F.slice(ring, 1, F.greatest(n - 1, F.lit(0))),
+                      F.slice(ring, 2, F.greatest(n - 1, F.lit(0))), f)
+
+
 def ring_signed_area(ring: Column) -> Column:
     """Shoelace signed area of a closed ring; negative when clockwise."""
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
-    twice = F.aggregate(
-        idx, F.lit(0.0),
-        lambda acc, i: acc + F.when(
-            i < n - 1,
-            F.get(ring, i)["x"] * F.get(ring, i + 1)["y"]
-            - F.get(ring, i + 1)["x"] * F.get(ring, i)["y"]).otherwise(F.lit(0.0)))
-    return twice / 2
+    terms = _edges(ring, lambda a, b: a["x"] * b["y"] - b["x"] * a["y"])
+    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t) / 2
 
 
 def ring_length(ring: Column) -> Column:
     """Total length of a ring's segments."""
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
-    return F.aggregate(
-        idx, F.lit(0.0),
-        lambda acc, i: acc + F.when(
-            i < n - 1,
-            F.hypot(F.get(ring, i + 1)["x"] - F.get(ring, i)["x"],
-                    F.get(ring, i + 1)["y"] - F.get(ring, i)["y"])).otherwise(F.lit(0.0)))
+    terms = _edges(ring, lambda a, b: F.hypot(b["x"] - a["x"], b["y"] - a["y"]))
+    return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
 def ring_closed(ring: Column) -> Column:
@@ -93,41 +87,24 @@ def geometry_vertices(geom: Column) -> Column:
 
 # ------------------------------------------------------ point in polygon
 
-def _crosses(ring: Column, px: Column, py: Column) -> Column:
-    """Number of ring edges crossed by a ray from (px, py) towards +x."""
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
-
-    def step(acc, i):
-        a, b = F.get(ring, i), F.get(ring, i + 1)
-        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-        straddles = (ay > py) != (by > py)
-        x_at = ax + (py - ay) * (bx - ax) / (by - ay)
-        hit = F.when((i < n - 1) & straddles & (px < x_at), 1).otherwise(0)
-        return acc + hit
-    return F.aggregate(idx, F.lit(0), step)
-
-
-def _on_boundary(ring: Column, px: Column, py: Column) -> Column:
-    """True when (px, py) lies on a segment of the ring."""
-    n = F.size(ring)
-    idx = F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0)))
-
-    def step(acc, i):
-        a, b = F.get(ring, i), F.get(ring, i + 1)
+def ring_contains(ring: Column, px: Column, py: Column, boundary: bool) -> Column:
+    """Even-odd containment of (px, py); ``boundary`` decides whether a point
+    on a segment counts. One pass over the segments gives both the number of
+    crossings of a ray towards +x and whether the point lies on a segment."""
+    def edge(a, b):
         ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
+        # The division only runs for edges that straddle the ray's line.
+        crosses = F.when((ay > py) != (by > py),
+                         px < ax + (py - ay) * (bx - ax) / (by - ay)).otherwise(F.lit(False))
         cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        within = ((px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
-                  & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
-        return acc | ((i < n - 1) & (cross == 0) & within)
-    return F.aggregate(idx, F.lit(False), step)
-
-
-def ring_contains(ring: Column, px: Column, py: Column, boundary: bool) -> Column:
-    """Even-odd containment; ``boundary`` decides whether edges count."""
-    inside = (_crosses(ring, px, py) % 2) == 1
-    on = _on_boundary(ring, px, py)
-    return (inside | on) if boundary else (inside & ~on)
+        on = ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
+              & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
+        return F.struct(crosses.alias("c"), on.alias("o"))
+    acc0 = F.struct(F.lit(False).alias("inside"), F.lit(False).alias("on"))
+    r = F.aggregate(_edges(ring, edge), acc0, lambda acc, e: F.struct(
+        (acc["inside"] != F.coalesce(e["c"], F.lit(False))).alias("inside"),
+        (acc["on"] | e["o"]).alias("on")))
+    return (r["inside"] | r["on"]) if boundary else (r["inside"] & ~r["on"])
 
 
 def geometry_contains(geom: Column, px: Column, py: Column) -> Column:

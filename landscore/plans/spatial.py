@@ -68,14 +68,23 @@ def points_in_polygons(points: DataFrame, boundaries: DataFrame, lon: str, lat:
     district are absent.
     """
     cells = broadcast_if_small(polygon_cells(boundaries, cell))
-    geoms = broadcast_if_small(boundaries.where(F.col("geometry").isNotNull())
-                               .select(F.col("objectid").alias("_oid"), F.col("geometry").alias("_g")))
+    v = geometry_vertices(F.col("geometry"))
+    xs, ys = F.transform(v, lambda p: p["x"]), F.transform(v, lambda p: p["y"])
+    geoms = broadcast_if_small(boundaries.where(F.col("geometry").isNotNull()).select(
+        F.col("objectid").alias("_oid"), F.col("geometry").alias("_g"),
+        F.array_min(xs).alias("_x0"), F.array_max(xs).alias("_x1"),
+        F.array_min(ys).alias("_y0"), F.array_max(ys).alias("_y1")))
     p = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()) \
         .withColumn("cx", _cell(F.col(lon), cell)).withColumn("cy", _cell(F.col(lat), cell))
     cand = p.join(cells, ["cx", "cy"]).drop("cx", "cy")
     with_geom = cand.join(geoms, cand.objectid == geoms._oid)
-    return with_geom.where(geometry_contains(F.col("_g"), F.col(lon), F.col(lat))) \
-        .drop("_oid", "_g")
+    # The exact bounding box is a cheap first test; the ring test runs only
+    # for points inside it.
+    in_box = F.col(lon).between(F.col("_x0"), F.col("_x1")) \
+        & F.col(lat).between(F.col("_y0"), F.col("_y1"))
+    return (with_geom.where(in_box)
+            .where(geometry_contains(F.col("_g"), F.col(lon), F.col(lat)))
+            .drop("_oid", "_g", "_x0", "_x1", "_y0", "_y1"))
 
 
 def mi_parcel_points(spark: SparkSession, root: str, state: str = "MI") -> DataFrame:
@@ -252,11 +261,11 @@ def nearest_point(left: DataFrame, right: DataFrame, levels=NEAREST_LEVELS) -> D
         cand = here.join(listed, ["cx", "cy"]).withColumn(
             "d", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
         best = cand.groupBy("lid").agg(best_struct)
-        judged = here.join(best, "lid", "left").withColumn(
+        checked = here.join(best, "lid", "left").withColumn(
             "settled", F.col("best").isNotNull() & (F.col("best.distance_m") < _outside_lower_bound(
                 F.col("lat"), F.col("lon"), F.col("cx"), F.col("cy"), ring, cell))).checkpoint()
-        found.append(judged.where(F.col("settled")).select("lid", "best"))
-        todo = judged.where(~F.col("settled")).select("lid", "lat", "lon")
+        found.append(checked.where(F.col("settled")).select("lid", "best"))
+        todo = checked.where(~F.col("settled")).select("lid", "lat", "lon")
         if todo.limit(1).count() == 0:
             break
     out = found[0]

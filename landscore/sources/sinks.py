@@ -1,7 +1,7 @@
 """Writers for job outputs.
 
 Every writer replaces the target folder and writes from the executors; no
-rows pass through the driver.
+rows pass through the Spark driver.
 """
 
 from __future__ import annotations

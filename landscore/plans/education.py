@@ -36,6 +36,7 @@ from ..operators.scoring import (impute_sentinel, log_score,
                                  score_with_fallback)
 from ..operators.tables import first_by_order, null_safe_full_join, null_safe_join
 from ..sources.reports import read_report
+from ..sources.sinks import write_csv
 
 ALL_STUDENTS = "All Students"
 ALL_BUILDINGS = "All Buildings"
@@ -278,14 +279,23 @@ def district_scores_from_reports(r: Reports) -> DataFrame:
 
 # ------------------------------------------------------------------- jobs
 
-def school_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Composite education score per school and school year."""
-    return school_scores_from_reports(Reports.load(spark, root))
+def _maybe_csv(spark: SparkSession, df: DataFrame, csv_path: str | None) -> DataFrame:
+    if not csv_path:
+        return df
+    write_csv(df, csv_path)
+    return spark.read.option("header", True).schema(df.schema).csv(csv_path)
 
 
-def district_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Composite education score per joined district row and school year."""
-    return district_scores_from_reports(Reports.load(spark, root))
+def school_scores(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Composite education score per school and school year; with
+    ``csv_path`` also written as CSV part files with a header."""
+    return _maybe_csv(spark, school_scores_from_reports(Reports.load(spark, root)), csv_path)
+
+
+def district_scores(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """Composite education score per joined district row and school year;
+    with ``csv_path`` also written as CSV part files with a header."""
+    return _maybe_csv(spark, district_scores_from_reports(Reports.load(spark, root)), csv_path)
 
 
 def report_first_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -25,3 +25,23 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, scale, job, query):
     root = os.path.join(data_dir, scale)
     assert_same(job(spark, root), duck(root), query)
+
+
+def test_directory_snapshots_merge(spark, data_dir):
+    from pyspark.sql import functions as F
+    root = os.path.join(data_dir, "odd")
+    d = lc.read_table(spark, root, "school_directory")
+    once = lc.merge_directory(None, d).collect()
+    first = lc.merge_directory(None, d.where(F.col("objectid") % 2 == 0))
+    both = lc.merge_directory(first, d.where(F.col("objectid") % 2 == 1)).collect()
+    key = lambda r: r.entitycd
+    assert sorted(map(tuple, once), key=repr) == sorted(map(tuple, both), key=repr)
+
+
+def test_scores_csv_output(spark, data_dir, tmp_path):
+    from landscore.plans import education as ed
+    root = os.path.join(data_dir, "sf0.001")
+    back = ed.school_scores(spark, root, csv_path=str(tmp_path / "scores"))
+    want = ed.school_scores(spark, root)
+    assert back.count() == want.count() > 0
+    assert sorted(r.school_code for r in back.collect()) == sorted(r.school_code for r in want.collect())

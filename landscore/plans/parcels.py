@@ -293,10 +293,10 @@ def parcel_state_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parcel_distinct_clips_approx(spark: SparkSession, root: str,
-                                 lg_config_k: int = 14) -> DataFrame:
+                                 lg_config_k: int = 16) -> DataFrame:
     """Estimated distinct CLIPs per state value from mergeable HLL sketches.
 
-    With ``lg_config_k`` = 14 the relative standard error is below 1%; small
+    With ``lg_config_k`` = 16 the relative standard error is about 0.4%; small
     groups stay in the sketch's exact list mode.
     """
     p = parse_lines(read_parcel_lines(spark, root))

@@ -136,3 +136,30 @@ def parcel_value_model(spark: SparkSession, root: str, model_path: str | None =
     spark.createDataFrame([(json.dumps(quality),)], "quality string").coalesce(1) \
         .write.mode("overwrite").text(f"{model_path}/quality")
     return pred
+
+
+def parcel_model_features(spark: SparkSession, root: str,
+                          school_year: str = DEFAULT_SCHOOL_YEAR) -> DataFrame:
+    """One feature row per current Michigan parcel with both coordinates:
+    value and size, county and property code, the containing district with
+    the smallest code and its mean log education score, the nearest open
+    public school and its distance, and the scored schools within five
+    kilometres with their mean log score."""
+    from .spatial import parcel_nearest_school
+    cur = mi_parcel_points(spark, root).select(
+        "clip", "total_value_calculated", "size_living", "fips_code",
+        "property_indicator_code", "block_level_latitude", "block_level_longitude")
+    district = parcel_with_district_score(spark, root, school_year).groupBy("clip").agg(
+        F.min(F.struct("district_code", "district_log_score")).alias("_d"))
+    nearest = parcel_nearest_school(spark, root).select(
+        "clip", F.col("school_code").alias("nearest_school_code"),
+        F.col("distance_m").alias("nearest_school_m"))
+    radius = parcel_school_score_radius(spark, root, school_year)
+    j = cur.join(district, "clip", "left").join(nearest, "clip", "left").join(radius, "clip", "left")
+    return j.select("clip", "total_value_calculated", "size_living", "fips_code",
+                    "property_indicator_code", "block_level_latitude", "block_level_longitude",
+                    F.col("_d.district_code").alias("district_code"),
+                    F.col("_d.district_log_score").alias("district_log_score"),
+                    "nearest_school_code", "nearest_school_m",
+                    F.coalesce("schools_within", F.lit(0)).alias("schools_within"),
+                    "mean_log_score")

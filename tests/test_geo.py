@@ -383,3 +383,21 @@ def test_mismatch_bbox_and_layers(spark, data_dir, scale):
         assert (b.min_lat, b.max_lat) == (min(p.y for p in pts), max(p.y for p in pts))
     layer = {r.objectid: r for r in sp.district_polygons_with_scores(spark, root).collect()}
     assert set(layer) == {r.objectid for r in bounds}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001"])
+def test_model_features_agree_with_parts(spark, data_dir, scale):
+    from landscore.plans import value_model as vm
+    root = os.path.join(data_dir, scale)
+    feats = {r.clip: r for r in vm.parcel_model_features(spark, root).collect()}
+    parcels = {r.clip for r in sp.mi_parcel_points(spark, root).select("clip").collect()}
+    assert set(feats) == parcels
+    near = {r.clip: r for r in sp.parcel_nearest_school(spark, root).collect()}
+    rad = {r.clip: r for r in sp.parcel_school_score_radius(spark, root).collect()}
+    pairs = {}
+    for r in sp.parcels_in_district(spark, root).collect():
+        pairs.setdefault(r.clip, []).append(r.district_code)
+    for clip, f in feats.items():
+        assert f.nearest_school_code == near[clip].school_code
+        assert f.schools_within == rad[clip].schools_within
+        assert f.district_code == (min(pairs[clip]) if clip in pairs else None)

@@ -36,6 +36,9 @@ from .parcels import current_parcels
 from .score_reports import summarize_district_scores
 
 CELL_DEG = 0.05
+# School listings (schools x searched cells) up to this many rows, about
+# 100 MB, are broadcast so parcels are not shuffled for the cell join.
+LISTING_BROADCAST_ROWS = 2_000_000
 DEFAULT_SCHOOL_YEAR = "2022-23"
 DEFAULT_RADIUS_M = 5000.0
 
@@ -258,7 +261,7 @@ def nearest_point(left: DataFrame, right: DataFrame, levels=NEAREST_LEVELS) -> D
             (_cell(F.col("rlon"), cell) + F.col("o.dx")).alias("cx"),
             (_cell(F.col("rlat"), cell) + F.col("o.dy")).alias("cy"),
             "rid", "rlat", "rlon", *payload)
-        cand = here.join(listed, ["cx", "cy"]).withColumn(
+        cand = here.join(broadcast_if_small(listed, LISTING_BROADCAST_ROWS), ["cx", "cy"]).withColumn(
             "d", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
         best = cand.groupBy("lid").agg(best_struct)
         checked = here.join(best, "lid", "left").withColumn(
@@ -314,7 +317,7 @@ def within_radius(left: DataFrame, right: DataFrame, radius_m: float,
     r = r.select("cx", "cy", "rid", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"),
                  *[c for c in right.columns if c not in ("rid", "lat", "lon")])
     lft = left.withColumn("cx", _cell(F.col("lon"), cell)).withColumn("cy", _cell(F.col("lat"), cell))
-    pairs = lft.join(r, ["cx", "cy"]).withColumn(
+    pairs = lft.join(broadcast_if_small(r, LISTING_BROADCAST_ROWS), ["cx", "cy"]).withColumn(
         "distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
     return pairs.where(F.col("distance_m") <= radius_m).drop("cx", "cy")
 

@@ -10,12 +10,12 @@ published, so readers see every kept line exactly once; nothing is deleted.
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.markers import list_names, read_marker, write_marker
 from ..sources.parcels import read_parcel_lines
 from ..sources.sinks import write_table
 from ..session import work_path
@@ -31,40 +31,18 @@ class RestartableExtract:
         self.markers = f"{self.out}/_published"
 
     # -- markers -----------------------------------------------------------
-    def _jfs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return jvm, p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def published(self) -> dict[str, str]:
         """archive -> run folder holding its published lines."""
-        jvm, p, fs = self._jfs(self.markers)
-        if not fs.exists(p):
-            return {}
         out = {}
-        for st in fs.listStatus(p):
-            if not st.getPath().getName().endswith(".json"):
-                continue
-            stream = fs.open(st.getPath())
-            try:
-                data = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
-            finally:
-                stream.close()
-            m = json.loads(data.decode("utf-8"))
-            out[m["archive"]] = m["run"]
+        for name in list_names(self.spark, self.markers):
+            if name.endswith(".json"):
+                m = read_marker(self.spark, f"{self.markers}/{name}")
+                out[m["archive"]] = m["run"]
         return out
 
     def _publish(self, archive: str, run: str) -> None:
-        jvm, _, fs = self._jfs(self.markers)
         name = uuid.uuid5(uuid.NAMESPACE_URL, archive).hex + ".json"
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.markers}/.{name}.{uuid.uuid4().hex}")
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.markers}/{name}")
-        stream = fs.create(tmp, True)
-        try:
-            stream.write(bytearray(json.dumps({"archive": archive, "run": run}).encode("utf-8")))
-        finally:
-            stream.close()
-        fs.rename(tmp, final)
+        write_marker(self.spark, f"{self.markers}/{name}", {"archive": archive, "run": run})
 
     # -- runs --------------------------------------------------------------
     def run(self, lines: DataFrame, max_archives: int | None = None,

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.geo import point
 from ..functions.measures import code_bigint
 from ..operators.tables import first_by_order, last_by_order, null_safe_join
+from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
 # Default search box in spherical Mercator metres (EPSG:3857).
@@ -222,7 +223,7 @@ def school_locations_from_responses(spark: SparkSession, root: str,
     pts = locations_from_responses(read_table(spark, root, "tile_responses")) \
         .select(*POINT_COLUMNS)
     if save_to:
-        pts.write.mode("overwrite").parquet(save_to)
+        write_table(pts, save_to)
         return spark.read.parquet(save_to)
     return pts
 

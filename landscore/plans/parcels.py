@@ -27,6 +27,7 @@ from ..operators.joins import broadcast_if_small
 from ..operators.tables import last_by_order
 from ..session import work_path
 from ..sources.parcels import read_parcel_lines
+from ..sources.markers import latest_version, next_version
 from ..sources.sinks import write_delimited_lines, write_table
 
 # Field names of the parcel files, in their usual order.
@@ -394,32 +395,14 @@ def parcel_master_upsert(spark: SparkSession, root: str, table: str | None = Non
     """
     table = table or work_path(spark, "parcel_master")
     incoming = listings(parse_lines(read_parcel_lines(spark, root)))
-    version, current = _latest_version(spark, table)
+    latest = latest_version(spark, table)
+    current = spark.read.parquet(latest) if latest else None
     merged = upsert_parcels(current, incoming)
-    path = f"{table}/v={version + 1}"
+    path = f"{table}/v={next_version(spark, table)}"
     write_table(merged, path)
     return spark.read.parquet(path)
 
 
-def _latest_version(spark: SparkSession, table: str) -> tuple[int, DataFrame | None]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return 0, None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit() and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    if not versions:
-        return 0, None
-    v = max(versions)
-    return v, spark.read.parquet(f"{table}/v={v}")
-
-
 def parcel_duplicate_clips(spark: SparkSession, root: str) -> DataFrame:
     """CLIPs listed more than once, with how their listings differ."""
     p = accepted_lines(parse_lines(read_parcel_lines(spark, root)))
@@ -486,35 +469,50 @@ def parcel_records(classified: DataFrame) -> DataFrame:
                        empty_to_null(field(CODE_FIELD)).alias(PARTITION_COLUMN))
 
 
-def write_partitioned(records: DataFrame, root: str, column: str = PARTITION_COLUMN) -> None:
-    """Replace the dataset at ``root`` with one folder per ``column`` value.
+def write_partitioned(records: DataFrame, root: str, column: str = PARTITION_COLUMN) -> str:
+    """Write a new version of the dataset at ``root`` with one folder per
+    ``column`` value and return its path (``<root>/v=<n>``).
 
-    Rows are rebalanced by the column first so that each folder gets few,
-    evenly sized files even when one value holds most rows.
+    The new version replaces the earlier ones for readers
+    (:func:`read_partition` reads the latest complete version); older
+    versions are left in place. Rows are rebalanced by the column first so
+    each folder gets few, evenly sized files even when one value holds most
+    rows.
     """
-    write_table(records.hint("rebalance", column), root, partition_by=[column])
+    path = f"{root}/v={next_version(records.sparkSession, root)}"
+    write_table(records.hint("rebalance", column), path, partition_by=[column])
+    return path
+
+
+def dataset_path(spark: SparkSession, root: str) -> str:
+    """The latest complete version of a dataset written by
+    :func:`write_partitioned` (or ``root`` itself when it is unversioned)."""
+    return latest_version(spark, root) or root
 
 
 def read_partition(spark: SparkSession, root: str, value: str | None,
                    column: str = PARTITION_COLUMN) -> DataFrame:
-    """Read one ``column=value`` folder as text columns; only that folder is
-    scanned. The partition column is not part of the result."""
+    """Read one ``column=value`` folder of the latest version as text
+    columns; only that folder is scanned. The partition column is not part
+    of the result."""
     from pyspark.sql.types import StringType, StructField, StructType
     schema = StructType([StructField(f, StringType()) for f in PARCEL_FIELDS
                          if f != CODE_FIELD] + [StructField(column, StringType())])
-    df = spark.read.schema(schema).parquet(root)
+    df = spark.read.schema(schema).parquet(dataset_path(spark, root))
     cond = F.col(column).isNull() if value is None else F.col(column) == value
     return df.where(cond).drop(column)
 
 
 def parcel_partition_write(spark: SparkSession, root: str, out: str | None = None,
                            state: str = DEFAULT_STATE) -> DataFrame:
-    """Write the extracted records by property code; return rows per folder."""
+    """Write the extracted records by property code as a new version of the
+    dataset at ``out``; return rows per written folder."""
     out = out or work_path(spark, "parcel_partitions")
-    write_partitioned(parcel_records(classify_lines(read_parcel_lines(spark, root), state)), out)
+    path = write_partitioned(parcel_records(classify_lines(read_parcel_lines(spark, root), state)),
+                             out)
     from pyspark.sql.types import StringType, StructField, StructType
     written = spark.read.schema(StructType([StructField(PARTITION_COLUMN, StringType())])) \
-        .parquet(out)
+        .parquet(path)
     return written.groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("parcel_rows"))
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
+from ..sources.sinks import write_table
 from .spatial import (DEFAULT_SCHOOL_YEAR, mi_parcel_points,
                       parcel_school_score_radius, parcel_with_district_score)
 
@@ -99,10 +100,10 @@ def train_and_predict(rows: DataFrame, model_path: str) -> tuple[PipelineModel,
     mu = train.agg(F.avg("label")).first()[0]
     encoders = target_encoders(train, mu)
     for c, table in encoders.items():
-        table.write.mode("overwrite").parquet(f"{model_path}/encoders/{c}")
+        write_table(table, f"{model_path}/encoders/{c}")
     encoders = {c: spark.read.parquet(f"{model_path}/encoders/{c}") for c in encoders}
     model = pipeline().fit(encode(train, encoders, mu))
-    model.write().overwrite().save(f"{model_path}/pipeline")
+    model.write().save(f"{model_path}/pipeline")
     test = encode(rows.where(holdout()), encoders, mu)
     pred = PipelineModel.load(f"{model_path}/pipeline").transform(test)
     return model, pred.select("clip", F.col("total_value_calculated").alias("actual"),
@@ -134,7 +135,7 @@ def parcel_value_model(spark: SparkSession, root: str, model_path: str | None =
     pred = pred.checkpoint()
     quality = holdout_quality(pred)
     spark.createDataFrame([(json.dumps(quality),)], "quality string").coalesce(1) \
-        .write.mode("overwrite").text(f"{model_path}/quality")
+        .write.mode("errorifexists").text(f"{model_path}/quality")
     return pred
 
 

@@ -1,7 +1,9 @@
 """Writers for job outputs.
 
-Every writer replaces the target folder and writes from the executors; no
-rows pass through the Spark driver.
+Writers write from the executors (no rows pass through the Spark driver) and
+never replace existing data: the target must not exist yet, so a job writes
+each output into a new folder. Replacing a dataset is done by writing a new
+version next to the old one (see :mod:`landscore.sources.markers`).
 """
 
 from __future__ import annotations
@@ -10,16 +12,16 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Save a typed table as Parquet, replacing the folder."""
-    writer = df.write.mode("overwrite")
+    """Save a typed table as Parquet into a new folder."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV part files, each with a header row, replacing the folder."""
-    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """UTF-8 CSV part files, each with a header row, in a new folder."""
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("encoding", "UTF-8").csv(path))
 
 
@@ -33,7 +35,7 @@ def write_delimited_lines(df: DataFrame, line_col: str, header: str, path: str,
     """
     cols = [*(partition_by or []), line_col]
     out = df.select(*cols).withColumnRenamed(line_col, header)
-    writer = (out.write.mode("overwrite").option("header", True)
+    writer = (out.write.mode("errorifexists").option("header", True)
               .option("quote", "\u0000").option("escape", "\u0000")
               .option("sep", "\u0001")
               .option("ignoreLeadingWhiteSpace", False)

@@ -113,5 +113,5 @@ def land_archives(spark: SparkSession, paths: list[str], out: str,
     """
     lines = read_zip_lines(spark, paths, member)
     lines.repartition(max(1, spark.sparkContext.defaultParallelism)).write \
-        .mode("overwrite").parquet(out)
+        .mode("errorifexists").parquet(out)
     return spark.read.parquet(out)

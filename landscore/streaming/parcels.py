@@ -20,7 +20,7 @@ from ..functions.text import is_valid_utf8
 from ..operators.tables import first_by_order, null_safe_join
 from ..plans import parcels as pc
 from ..sources.parcels import PARCEL_LINES_SCHEMA
-from .batches import latest_batch, read_batches, write_batch
+from .batches import committed_path, latest_batch, read_batches, write_batch
 
 
 def _headers_schema(spark: SparkSession):
@@ -114,7 +114,8 @@ class ParcelUpsertStream:
         b = latest_batch(self.spark, self.table, before)
         if b is None:
             return None
-        return self.spark.read.schema(self._schema()).parquet(f"{self.table}/batch={b}")
+        return self.spark.read.schema(self._schema()).parquet(
+            committed_path(self.spark, self.table, b))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

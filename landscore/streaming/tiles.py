@@ -17,7 +17,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
 
 from ..operators.tables import last_by_order
 from ..plans import locations as lc
-from .batches import latest_batch, read_batches, write_batch
+from .batches import committed_path, latest_batch, read_batches, write_batch
 
 TILE_RESPONSES_SCHEMA = StructType([
     StructField("run_id", LongType()),
@@ -59,7 +59,7 @@ class TileFeaturesStream:
     def current_best(self, before: int | None = None) -> DataFrame | None:
         b = latest_batch(self.spark, self.best, before)
         return None if b is None else \
-            self.spark.read.schema(BEST_SCHEMA).parquet(f"{self.best}/batch={b}")
+            self.spark.read.schema(BEST_SCHEMA).parquet(committed_path(self.spark, self.best, b))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = lc.picked_responses(batch).withColumn("won_batch", F.lit(batch_id).cast("long"))

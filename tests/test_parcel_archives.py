@@ -108,9 +108,14 @@ def test_partition_write_and_points(spark, archives):
     _, paths = archives
     lines = read_zip_lines(spark, paths)
     out = tempfile.mkdtemp(prefix="landscore-partitions-")
-    pc.write_partitioned(pc.parcel_records(pc.classify_lines(lines)), out)
-    folders = sorted(os.path.basename(p) for p in glob.glob(f"{out}/property_indicator_code=*"))
+    path = pc.write_partitioned(pc.parcel_records(pc.classify_lines(lines)), out)
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{path}/property_indicator_code=*"))
     assert len(folders) == 5
+    # A second write is a new version; readers see only the latest one.
+    again = pc.write_partitioned(pc.parcel_records(pc.classify_lines(lines.where("archive = 'a.zip'"))), out)
+    assert again.endswith("v=2") and os.path.exists(f"{path}/_SUCCESS")
+    assert pc.read_partition(spark, out, "010").count() == 0
+    path = pc.write_partitioned(pc.parcel_records(pc.classify_lines(lines)), out)
     ten = {r.clip: r for r in pc.clean_parcels(pc.read_partition(spark, out, "10")).collect()}
     assert set(ten) == {1, 5, 13, 14}
     assert (ten[1].geometry.x, ten[1].geometry.y) == (-84.5, 42.75)

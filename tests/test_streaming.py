@@ -13,8 +13,12 @@ from landscore.sources.parcels import PARCEL_LINES_SCHEMA
 from landscore.streaming import parcels as sp
 from landscore.streaming import tiles as st
 
+from landscore.streaming.batches import read_batches
+
 from .compare import spark_rows
 
+QSCHEMA = "archive string, line_no long, reason string, line_text string"
+
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -38,15 +42,14 @@ def test_lines_before_header_and_restart(spark):
     job = sp.StateExtractStream(spark, root)
     job.run(sp.parcel_line_stream(spark, src))
     assert job.result().count() == 0
-    assert spark.read.parquet(f"{root}/quarantine/batch=0").count() == 0
+    assert read_batches(spark, f"{root}/quarantine", QSCHEMA).count() == 0
     # Second file, after a restart: the header and the remaining lines.
     _write_files(spark, [_line("z.zip", 1, header)] + data[3:], PARCEL_LINES_SCHEMA, src)
     job = sp.StateExtractStream(spark, root)
     job.run(sp.parcel_line_stream(spark, src))
     got = sorted((r.line_no, r.clip, r.line) for r in job.result().collect())
     assert got == [(2, "0000000001", "0000000001|MI|26001"), (4, "0000000003", "0000000003|MI|26001")]
-    q = {(r.line_no, r.reason) for r in
-         spark.read.parquet(*[f"{root}/quarantine/batch={i}" for i in (0, 1)]).collect()}
+    q = {(r.line_no, r.reason) for r in read_batches(spark, f"{root}/quarantine", QSCHEMA).collect()}
     assert q == {(5, "invalid_utf8"), (6, "too_short")}
 
 

@@ -9,8 +9,9 @@ districts, not with parcels) and are broadcast after a size check.
 Nearest school is exact: schools are listed under the cells around them and
 each parcel first looks at nearby cells. A candidate counts only when it is
 closer than any point outside the searched block can be; parcels without
-such a candidate search a wider block, and whatever is left after the widest
-ring is compared with every school.
+such a candidate go on to coarser cells, and the last level's block spans
+the globe. Parcels are never replicated and no pairs are formed beyond the
+searched blocks.
 """
 
 from __future__ import annotations

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -184,17 +185,38 @@ def write_extract_text(spark: SparkSession, rows: DataFrame, headers: DataFrame,
                               f"{out}/layout={i}", partition_by=cols)
 
 
+def _compact(classified: DataFrame) -> DataFrame:
+    """The columns both extract outputs need, parsed once."""
+    bad = F.col("status").isin(STATUS_INVALID, STATUS_SHORT)
+    return classified.select(
+        "archive", "line_no", "status", field(CLIP_FIELD).alias("clip"),
+        field(STATE_FIELD).alias("situs_state"), F.col("stripped").alias("line"),
+        F.when(bad, decode_replacing(F.col("line"))).alias("line_text"))
+
+
+def _write_outputs(compact: DataFrame, rows: DataFrame, out: str) -> None:
+    compact = compact.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(rows, f"{out}/rows")
+        write_table(compact.where(F.col("status").isin(STATUS_INVALID, STATUS_SHORT)).select(
+            "archive", "line_no", F.col("status").alias("reason"), "line_text"),
+            f"{out}/quarantine")
+    finally:
+        compact.unpersist()
+
+
 def run_state_extract(spark: SparkSession, lines: DataFrame, out: str,
                       state: str = DEFAULT_STATE) -> DataFrame:
     """Extract ``state``'s lines into ``out``.
 
     Writes ``out/rows`` (Parquet: archive, line_no, clip, line),
     ``out/quarantine`` (Parquet: archive, line_no, reason, line_text) and
-    ``out/text`` (pipe-delimited files, header first). Returns the rows table.
+    ``out/text`` (pipe-delimited files, header first). Lines are parsed once
+    for both tables. Returns the rows table.
     """
-    classified = classify_lines(lines, state)
-    write_table(extract_rows(classified), f"{out}/rows")
-    write_table(extract_quarantine(classified), f"{out}/quarantine")
+    compact = _compact(classify_lines(lines, state))
+    kept = compact.where(F.col("status") == STATUS_KEPT).select("archive", "line_no", "clip", "line")
+    _write_outputs(compact, kept, out)
     rows = spark.read.parquet(f"{out}/rows")
     write_extract_text(spark, rows, bind_headers(lines), f"{out}/text")
     return rows
@@ -233,12 +255,10 @@ def parcel_state_split(spark: SparkSession, root: str, out: str | None = None) -
     """
     out = out or work_path(spark, "state_split")
     lines = read_parcel_lines(spark, root)
-    p = parse_lines(lines).withColumn("status", line_status(DEFAULT_STATE))
-    rows = p.where(F.col("status").isin(STATUS_KEPT, STATUS_OTHER)).select(
-        "archive", "line_no", field(STATE_FIELD).alias("situs_state"),
-        F.col("stripped").alias("line"))
-    write_table(rows, f"{out}/rows")
-    write_table(extract_quarantine(p), f"{out}/quarantine")
+    compact = _compact(classify_lines(lines, DEFAULT_STATE))
+    carried = compact.where(F.col("status").isin(STATUS_KEPT, STATUS_OTHER)).select(
+        "archive", "line_no", "situs_state", "line")
+    _write_outputs(compact, carried, out)
     written = spark.read.parquet(f"{out}/rows")
     write_extract_text(spark, written, bind_headers(lines), f"{out}/text",
                        partition_col="situs_state")

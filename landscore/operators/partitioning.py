@@ -1,0 +1,15 @@
+"""Partition sizing helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` when it has fewer partitions than the session's
+    default parallelism, so CPU-heavy per-row work (decoding, splitting,
+    parsing) uses every core. Inputs with enough splits, as on a cluster, are
+    returned unchanged, so no shuffle is added there.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -25,6 +25,7 @@ from ..functions.measures import NUMBER_PATTERN, code_bigint
 from ..functions.text import (decode_replacing, decode_strict, empty_to_null,
                               field_at, split_fields, strip_whitespace)
 from ..operators.joins import broadcast_if_small
+from ..operators.partitioning import spread
 from ..operators.tables import last_by_order
 from ..session import work_path
 from ..sources.parcels import read_parcel_lines
@@ -86,7 +87,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     """Data lines (line_no > 1) decoded, stripped, split and bound to their
     archive's header, with a ``status`` per line for the given state rules."""
     headers = bind_headers(lines) if headers is None else headers
-    data = lines.where(F.col("line_no") > 1)
+    data = spread(lines.where(F.col("line_no") > 1))
     text = decode_strict(F.col("line"))
     parsed = data.select(
         "archive", "member", "line_no", "extracted_at", "line",

@@ -11,5 +11,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parsing) uses every core. Inputs with enough splits, as on a cluster, are
     returned unchanged, so no shuffle is added there.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    return df.repartition(target) if current < target else df

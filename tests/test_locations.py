@@ -45,3 +45,34 @@ def test_scores_csv_output(spark, data_dir, tmp_path):
     want = ed.school_scores(spark, root)
     assert back.count() == want.count() > 0
     assert sorted(r.school_code for r in back.collect()) == sorted(r.school_code for r in want.collect())
+
+
+def test_response_rules_on_built_rows(spark):
+    import datetime as dt
+    # Made-up responses of one 2 x 2 load.
+    t = lambda m: dt.datetime(2024, 5, 1, 10, m)
+    feature = '{"attributes":{"ENTITYCD":"00007","OFFICIALNM":"A","LATITUDE":42.1,"LONGITUDE":-85.2}}'
+    ok = '{"features":[' + feature + ']}'
+    two = ('{"features":[{"attributes":{"ENTITYCD":"00008","OFFICIALNM":"B","LATITUDE":null}},'
+           '{"attributes":{"ENTITYCD":"x9","OFFICIALNM":"C"}}]}')
+    rows = [
+        (1, 2, 1, t(0), 502, "<html>bad gateway</html>"),
+        (1, 2, 1, t(5), 200, ok),
+        (1, 2, 2, t(1), 200, '{"error":{"code":400}}'),
+        (1, 2, 3, t(2), 200, '{"features":[],"exceededTransferLimit":true}'),
+        (1, 2, 3, t(2), 200, '{"features":[],"exceededTransferLimit":true}'),
+        (1, 2, 4, t(3), 200, two),
+        (1, 2, 4, t(1), 200, ok),
+        (1, 2, 4, t(9), 200, '{"features":[' + feature + '],"exceededTransferLimit":true}'),
+    ]
+    df = spark.createDataFrame(rows, "run_id long, grid_n int, tile_id int, fetched_at timestamp, "
+                                     "http_status int, body string")
+    pts = sorted(((r.tile_id, r.school_code, r.school_name, r.latitude)
+                  for r in lc.locations_from_responses(df).collect()), key=repr)
+    # Tile 1: the late retry wins; tile 4: the latest complete response beats a later truncated one.
+    assert pts == sorted([(1, 7, "A", 42.1), (4, 8, "B", None), (4, None, "C", None)], key=repr)
+    refetch = {r.tile_id: (r.reason, r.attempts) for r in lc.refetch_list(df).collect()}
+    assert refetch == {2: ("error", 1), 3: ("truncated", 1)}
+    cats = sorted(r.category for r in lc.classify_responses(df).collect())
+    assert cats == ["complete", "complete", "complete", "error", "http", "truncated",
+                    "truncated", "truncated"]

@@ -46,3 +46,21 @@ def test_first_row_ignores_partitioning(spark, data, parts):
         if k not in want_last or (f, line) > want_last[k][:2]:
             want_last[k] = (f, line, v)
     assert {r.k: (r.file, r.line, r.v) for r in last} == want_last
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 1000)),
+                min_size=1, max_size=40, unique_by=lambda t: t[1]),
+       st.integers(1, 7))
+def test_group_row_numbers(spark, data, parts):
+    from pyspark.sql import functions as F
+    from landscore.operators.ranking import group_row_numbers
+    df = spark.createDataFrame(data, "g int, v int")
+    got = {(r.g, r.v): (r._rn, r._n)
+           for r in group_row_numbers(df, ["g"], [F.col("v").asc()], parts).collect()}
+    want = {}
+    for g in {x[0] for x in data}:
+        vals = sorted(v for gg, v in data if gg == g)
+        for i, v in enumerate(vals, 1):
+            want[(g, v)] = (i, len(vals))
+    assert got == want

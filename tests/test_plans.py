@@ -38,3 +38,11 @@ def test_header_join_is_broadcast(spark, data_dir):
     p = plan(pc.parse_lines(lines))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
     assert "GreaterThan(line_no,1)" in p and "EqualTo(line_no,1)" in p
+
+
+def test_top_k_limits_before_shuffle(spark, data_dir):
+    from landscore.plans import score_reports as sr
+    p = plan(sr.top_schools_statewide(spark, os.path.join(data_dir, "sf0.001")))
+    assert "WindowGroupLimit" in p
+    q = plan(pc.parcel_use_description_top(spark, os.path.join(data_dir, "sf0.001")))
+    assert "TakeOrderedAndProject" in q

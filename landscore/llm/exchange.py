@@ -3,7 +3,8 @@
 A corpus has about as many word windows as words. One Spark row for each
 would cost far more than the hash in it, so a task packs the hashes of
 several megabytes of text into one row per bucket of hashes. The task that
-receives a bucket then sees every text in which a hash of it occurs.
+receives a bucket then sees every text in which a hash of it occurs. What it
+finds returns in the same packed form, in buckets of documents.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landscore.llm.words import U64, from_planes, to_planes
+from landscore.llm.words import U64, from_planes, mix, to_planes
 
 #: Text bytes for each bucket; bounds what one bucket brings into memory.
 BUCKET_BYTES = 12 << 20
@@ -36,14 +37,22 @@ def bucket_count(keyed_docs: DataFrame) -> int:
     return max(parts, total // BUCKET_BYTES + 1)
 
 
-def pack(buckets: int, key_id: np.ndarray, key_crc: np.ndarray, row: np.ndarray, hashes: np.ndarray,
-         extra: np.ndarray, settled: bool = False) -> pa.RecordBatch:
-    """One row per bucket of the entries (``row``, ``hash``, ``extra``), sorted by ``row``.
+def hash_bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> U64(40)) % U64(buckets)
+
+
+def key_bucket(key_id: np.ndarray, key_crc: np.ndarray, buckets: int) -> np.ndarray:
+    return mix(key_id.view(U64) ^ (key_crc.astype(U64) << U64(20))) % U64(buckets)
+
+
+def pack(buckets: int, bucket: np.ndarray, key_id: np.ndarray, key_crc: np.ndarray, row: np.ndarray,
+         extra: np.ndarray, hashes: np.ndarray | None = None, settled: bool = False) -> pa.RecordBatch:
+    """One row per bucket of the entries, which come in the order of ``row``.
 
     ``row`` indexes the keys. ``extra`` is a small number, kept as its
     difference to the entry before.
     """
-    bucket = (hashes >> U64(40)) % U64(buckets)
+    hashes = np.zeros(len(row), U64) if hashes is None else hashes
     bucket = bucket.astype(np.uint16 if buckets <= 1 << 16 else np.int64)
     order = np.argsort(bucket, kind="stable")
     bucket, row, hashes, extra = bucket[order], row[order], hashes[order], extra[order]
@@ -79,3 +88,29 @@ class Entries:
             for column, part in zip(got, parts):
                 column.append(part)
         self.key_id, self.key_crc, self.doc, self.hash, self.extra, self.settled = map(np.concatenate, got)
+
+
+def replies(buckets: int, entries: Entries, at: np.ndarray) -> pa.RecordBatch:
+    """The entries at the ascending places ``at``, packed by bucket of their documents."""
+    doc = entries.doc[at]
+    return pack(buckets, key_bucket(entries.key_id, entries.key_crc, buckets)[doc],
+                entries.key_id, entries.key_crc, doc, entries.extra[at])
+
+
+def numbers_by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a bucket of replies, with all of its ``extra`` numbers."""
+    e = Entries(table)
+    order = np.lexsort((e.key_crc, e.key_id))
+    ids, crcs = e.key_id[order], e.key_crc[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (crcs[1:] != crcs[:-1])
+    document = np.empty(len(order), np.int64)
+    document[order] = np.cumsum(new) - 1
+    document = document[e.doc]
+    extra = e.extra[np.argsort(document, kind="stable")]
+    cuts = np.concatenate([[0], np.cumsum(np.bincount(document, minlength=int(new.sum())))])
+    return pa.table({"key_id": pa.array(ids[new], pa.int64()), "key_crc": pa.array(crcs[new].astype(np.int64)),
+                     "numbers": pa.array([to_planes(extra[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())})
+
+
+NUMBERS = "key_id long, key_crc long, numbers binary"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landscore.llm.benchmark_overlap import find_benchmark_passages, is_contaminated
+from landscore.llm.quality_outliers import judge_quality
 from landscore.llm.window_dedup import remove_repeated_windows
 
 
@@ -16,3 +18,20 @@ def repeated_word_windows(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document after passages of 20 words that occurred before are removed."""
     cut = remove_repeated_windows(_documents(spark, root), size=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document was copied from benchmark items, and from which."""
+    found = find_benchmark_passages(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"),
+                                    size=13, keep=["doc_id"])
+    n_hit = F.size("hit_words").cast("long")
+    return found.select("document.doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),
+                        is_contaminated(n_hit, F.col("n_words")).alias("contaminated"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Text counts of each document, and whether it is kept as one of ordinary make-up."""
+    judged = judge_quality(_documents(spark, root), keep=["doc_id"])
+    return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "distance")

@@ -15,9 +15,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from landscore.llm.exchange import GROUP_BYTES, PACKED, Entries, bucket_count, pack
+from landscore.llm.exchange import (GROUP_BYTES, NUMBERS, PACKED, Entries, bucket_count, hash_bucket,
+                                    numbers_by_document, pack, replies)
 from landscore.llm.keys import KEYS, attach, keyed, original_id, stored
 from landscore.llm.words import from_planes, gathered, hash_words, slices, split_words, to_planes, window_hashes
 
@@ -44,9 +44,8 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table if new.all() else table.filter(pa.array(new))
 
 
-def _later_in_bucket(table: pa.Table) -> pa.Table:
-    """For each document of a bucket, the windows that also start earlier."""
-    e = Entries(table)
+def _later_in_bucket(e: Entries) -> np.ndarray:
+    """The places in a bucket's entries whose window also starts earlier."""
     order = np.argsort(e.hash, kind="stable")
     ordered = e.hash[order]
     same = ordered[1:] == ordered[:-1]
@@ -64,18 +63,11 @@ def _later_in_bucket(table: pa.Table) -> pa.Table:
     first = np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
     # A row that is in the table twice starts where its copy does, not after it.
     later = (ids != ids[first]) | (crcs != crcs[first]) | (starts != starts[first])
-    at = np.sort(np.concatenate([at[later], np.flatnonzero(e.settled)]))
-    doc = e.doc[at]
-    cuts = np.flatnonzero(np.diff(doc, prepend=-1, append=-1)) if len(doc) else np.zeros(1, int)
-    which = doc[cuts[:-1]]
-    return pa.table({"key_id": pa.array(e.key_id[which], pa.int64()),
-                     "key_crc": pa.array(e.key_crc[which].astype(np.int64)),
-                     "starts": pa.array([to_planes(e.extra[at[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])],
-                                        pa.binary())})
+    return np.sort(np.concatenate([at[later], np.flatnonzero(e.settled)]))
 
 
 def later_windows(docs: DataFrame, size: int) -> DataFrame:
-    """``key_id``, ``key_crc`` and ``starts`` of keyed documents with windows that also start earlier.
+    """``key_id``, ``key_crc`` and ``numbers`` (first words) of keyed documents with windows that also start earlier.
 
     A task asks about each distinct window of its texts only once, at its
     first place there; the other places are settled. So a passage of very
@@ -94,11 +86,15 @@ def later_windows(docs: DataFrame, size: int) -> DataFrame:
             asked[order[1:][ordered[1:] == ordered[:-1]]] = False
             for part, settled in ((asked, False), (~asked, True)):
                 if part.any():
-                    yield pack(buckets, *keys, row[part], hashes[part], start[part], settled)
+                    yield pack(buckets, hash_bucket(hashes[part], buckets), *keys, row[part], start[part],
+                               hashes[part], settled)
+
+    def later(table: pa.Table) -> pa.Table:
+        entries = Entries(table)
+        return pa.Table.from_batches([replies(buckets, entries, _later_in_bucket(entries))])
 
     return (docs.select(*KEYS, "text").mapInArrow(packed, PACKED).groupBy("bucket")
-            .applyInArrow(_later_in_bucket, "key_id long, key_crc long, starts binary")
-            .groupBy(*KEYS).agg(F.collect_list("starts").alias("starts")))
+            .applyInArrow(later, PACKED).groupBy("bucket").applyInArrow(numbers_by_document, NUMBERS))
 
 
 def covered(starts: np.ndarray, size: int, n: int) -> np.ndarray:
@@ -124,17 +120,16 @@ def remove_repeated_windows(docs: DataFrame, size: int = 20, id_col: str = "doc_
     Other columns are ignored.
     """
     source = keyed(docs, id_col, text_col)
-    found = attach(source, stored(later_windows(source, size), "later-windows"), ["starts"])
+    found = attach(source, stored(later_windows(source, size), "later-windows"), ["numbers"])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {"n_words": [], "n_removed": [], "kept": []}
-            for text, starts in zip(batch["text"], batch["starts"]):
+            for text, starts in zip(batch["text"], batch["numbers"]):
                 words = text.as_buffer().to_pybytes().split()
                 n = len(words)
                 if starts.is_valid:
-                    at = np.concatenate([from_planes(s.as_py(), np.int32) for s in starts.values])
-                    gone = covered(at, size, n)
+                    gone = covered(from_planes(starts.as_py(), np.int32), size, n)
                     words = [w for w, g in zip(words, gone.tolist()) if not g]
                 for name, value in zip(rows, (n, n - len(words), b" ".join(words))):
                     rows[name].append(value)
@@ -142,6 +137,6 @@ def remove_repeated_windows(docs: DataFrame, size: int = 20, id_col: str = "doc_
                                    "n_removed": pa.array(rows["n_removed"], pa.int64()),
                                    "kept": pa.array(rows["kept"], pa.binary()).cast(pa.string())})
 
-    return (found.select("key_id", "text", "starts")
+    return (found.select("key_id", "text", "numbers")
             .mapInArrow(cut, "key_id long, n_words long, n_removed long, kept string")
             .select(original_id().alias(id_col), "n_words", "n_removed", "kept"))

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landscore.llm.benchmark_overlap import find_benchmark_passages, is_contaminated
+from landscore.llm.length_buckets import pack_by_length
+from landscore.llm.license_scan import find_licenses
 from landscore.llm.quality_outliers import judge_quality
+from landscore.llm.token_shards import read_token_shards, write_token_shards
+from landscore.llm.tokens import tokenizer_path
 from landscore.llm.window_dedup import remove_repeated_windows
+from landscore.session import work_path
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -35,3 +40,26 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     judged = judge_quality(_documents(spark, root), keep=["doc_id"])
     return judged.select("document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "distance")
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document states, with the places of fixed phrases."""
+    found = find_licenses(_documents(spark, root), keep=["doc_id"])
+    base = F.array_sort(F.array_distinct("phrases.label"))
+    return found.select("document.doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min("phrases.first").alias("first_word"), F.array_max("phrases.first").alias("last_word"),
+                        F.array_join(base, ",").alias("base_labels"),
+                        F.array_join(F.array_sort(F.array_union(base, F.col("detections.label"))), ",").alias("labels"),
+                        "score")
+
+
+def token_shard_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of all documents to binary shards, and reads their places back."""
+    path = work_path(spark, "token-shards")
+    write_token_shards(_documents(spark, root), path, tokenizer_path(), end_id=2)
+    return read_token_shards(spark, path)
+
+
+def length_bucket_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The training batch of every document, or of each of its parts."""
+    return pack_by_length(_documents(spark, root), tokenizer_path())

@@ -19,7 +19,7 @@ from landscore.llm.words import U64, from_planes, mix, to_planes
 #: Text bytes for each bucket; bounds what one bucket brings into memory.
 BUCKET_BYTES = 12 << 20
 #: Text bytes whose hashes are packed together.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 10 << 20
 #: Bytes kept of each hash. The bucket stands for the highest byte.
 HASH_WIDTH = 7
 

@@ -56,7 +56,7 @@ def pack_by_length(docs: DataFrame, vocabulary: str, max_tokens: int = 2048, bud
     """
     def count(column: pa.Array) -> dict[str, pa.Array]:
         tokenizer = word_tokenizer(vocabulary)
-        n = [len(tokenizer.encode(t.as_buffer().to_pybytes())) // tokenizer.dtype.itemsize + 1 for t in column]
+        n = [len(ids) // tokenizer.dtype.itemsize + 1 for ids in tokenizer.encode_column(column)]
         return {"tokens": pa.array(n, pa.int64())}
 
     counted = measured(docs, text_col, count, "tokens long", [id_col])

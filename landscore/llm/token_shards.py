@@ -131,11 +131,10 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
                                     "shard": pa.array([encode_shard(ids, held, width)], pa.binary())})
 
         for batch in batches:
-            for key, text in zip(batch["key_id"].to_pylist(), batch["text"]):
-                tokens = tokenizer.encode(text.as_buffer().to_pybytes()) + end
+            for key, tokens in zip(batch["key_id"].to_pylist(), tokenizer.encode_column(batch["text"])):
                 ids.append(key)
-                held.append(tokens)
-                size += len(tokens)
+                held.append(tokens + end)
+                size += len(tokens) + len(end)
                 if size >= SHARD_BYTES:
                     yield closed()
                     number, ids, held, size = number + 1, [], [], 0

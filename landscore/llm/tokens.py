@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from landscore.llm.words import slices
+
 #: Words whose ids a task remembers.
 REMEMBERED = 1_000_000
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -19,8 +25,8 @@ def tokenizer_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> st
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: A full stop or comma that ends a word; vocabularies of words never join the two.
-_WORD_END = re.compile(rb"(?<=[a-z0-9])([.,])(?=[ \n])")
+#: Punctuation that ends a word; vocabularies of words never join the two. Apostrophes can begin a contraction.
+_WORD_END = re.compile(rb"(?<=[a-z0-9])([!-&(-/:-@\[-`{-~]+)(?=[ \n])")
 
 
 class WordTokenizer:
@@ -37,18 +43,28 @@ class WordTokenizer:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: bytes) -> bytes:
-        if b"<|" in text:
-            return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
-        words = _WORD_END.sub(rb" \1", text.lower()).split()
-        new = [w for w in set(words) if w not in self.known]
+    def _whole(self, text: bytes) -> bytes:
+        return self._bytes(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        parted = [None if b"<|" in t else _WORD_END.sub(rb" \1", t.lower()).split() for t in texts]
+        new = set(chain.from_iterable(filter(None, parted))).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = set(chain.from_iterable(filter(None, parted)))
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(words))
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+            self.known.update((w, self._bytes(e.ids)) for w, e in zip(new, found))
+        return [self._whole(t) if words is None else b"".join(map(self.known.__getitem__, words))
+                for t, words in zip(texts, parted)]
+
+    def encode_column(self, column: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a column, about a megabyte of text at a time."""
+        for texts in slices(column):
+            yield from self.encode([texts.bytes_of(i) for i in range(len(texts))])
 
 
 @lru_cache(maxsize=2)

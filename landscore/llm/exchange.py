@@ -46,7 +46,7 @@ def key_bucket(key_id: np.ndarray, key_crc: np.ndarray, buckets: int) -> np.ndar
 
 
 def pack(buckets: int, bucket: np.ndarray, key_id: np.ndarray, key_crc: np.ndarray, row: np.ndarray,
-         extra: np.ndarray, hashes: np.ndarray | None = None, settled: bool = False) -> pa.RecordBatch:
+         extra: np.ndarray, hashes: np.ndarray | None = None, settled: bool = False, width: int = HASH_WIDTH) -> pa.RecordBatch:
     """One row per bucket of the entries, which come in the order of ``row``.
 
     ``row`` indexes the keys. ``extra`` is a small number, kept as its
@@ -63,7 +63,7 @@ def pack(buckets: int, bucket: np.ndarray, key_id: np.ndarray, key_crc: np.ndarr
         which = row[a:b][starts]
         sizes = np.diff(starts, append=b - a)
         values = (int(bucket[a]), to_planes(np.diff(key_id[which], prepend=0)), to_planes(key_crc[which]),
-                  to_planes(sizes.astype(np.uint32)), to_planes(hashes[a:b], HASH_WIDTH),
+                  to_planes(sizes.astype(np.uint32)), to_planes(hashes[a:b], width),
                   to_planes(np.diff(extra[a:b], prepend=0).astype(np.int32)), settled)
         for column, value in zip(columns, values):
             column.append(value)
@@ -73,7 +73,7 @@ def pack(buckets: int, bucket: np.ndarray, key_id: np.ndarray, key_crc: np.ndarr
 class Entries:
     """The entries of one bucket: hashes, and for each its document and extra number."""
 
-    def __init__(self, table: pa.Table) -> None:
+    def __init__(self, table: pa.Table, width: int = HASH_WIDTH) -> None:
         got = [[] for _ in range(6)]
         documents = 0
         for r in table.to_pylist():
@@ -81,7 +81,7 @@ class Entries:
             sizes = from_planes(r["sizes"], np.uint32)
             parts = (ids, from_planes(r["key_crc"], np.uint32),
                      np.repeat(np.arange(documents, documents + len(ids), dtype=np.int32), sizes),
-                     from_planes(r["hashes"], np.uint64, HASH_WIDTH),
+                     from_planes(r["hashes"], np.uint64, width),
                      np.cumsum(from_planes(r["extra"], np.int32), dtype=np.int32),
                      np.full(int(sizes.sum()), r["settled"]))
             documents += len(ids)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landscore.llm.benchmark_overlap import find_benchmark_passages, is_contaminated
+from landscore.llm.byte_repeats import remove_repeated_strings
+from landscore.llm.chat_format import format_chats, read_loss, read_turns, records_of_turns
 from landscore.llm.length_buckets import pack_by_length
 from landscore.llm.license_scan import find_licenses
 from landscore.llm.quality_outliers import judge_quality
@@ -63,3 +65,22 @@ def token_shard_offsets(spark: SparkSession, root: str) -> DataFrame:
 def length_bucket_batches(spark: SparkSession, root: str) -> DataFrame:
     """The training batch of every document, or of each of its parts."""
     return pack_by_length(_documents(spark, root), tokenizer_path())
+
+
+def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document after all strings of 400 bytes that occur twice are removed."""
+    cut = remove_repeated_strings(_documents(spark, root), size=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Formats conversations stored by turn, and reads turns and loss text back from the output."""
+    chats = format_chats(records_of_turns(conversations))
+    back = chats.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                        read_loss(F.col("formatted"), F.col("loss")).alias("learned"))
+    said = F.concat_ws("", F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))))
+    return back.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(said.cast("binary"), 256).alias("turns_sha256"),
+                       F.char_length("learned").cast("long").alias("loss_chars"),
+                       F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+                       F.char_length("formatted").cast("long").alias("formatted_chars"))

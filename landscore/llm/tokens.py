@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -13,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from landscore.llm.words import slices
+from landscore.llm.words import ALNUM, PLAIN, Texts, slices
 
 #: Words whose ids a task remembers.
 REMEMBERED = 1_000_000
@@ -25,8 +24,16 @@ def tokenizer_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> st
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: Punctuation that ends a word; vocabularies of words never join the two. Apostrophes can begin a contraction.
-_WORD_END = re.compile(rb"(?<=[a-z0-9])([!-&(-/:-@\[-`{-~]+)(?=[ \n])")
+_SPACE, _LETTER, _MARK = ~PLAIN, ALNUM & (np.arange(256) < 128), np.zeros(256, bool)
+_MARK[33:127] = ~_LETTER[33:127]
+_MARK[39] = False  # an apostrophe can begin a contraction
+
+
+def _part_marks(texts: Texts) -> Texts:
+    """A space before each single mark that ends a word: vocabularies of words never join the two."""
+    data = texts.data
+    at = np.flatnonzero(_LETTER[data[:-2]] & _MARK[data[1:-1]] & _SPACE[data[2:]]) + 1
+    return Texts(texts.first, np.insert(data, at, 32), texts.bounds + np.searchsorted(at, texts.bounds))
 
 
 class WordTokenizer:
@@ -49,22 +56,28 @@ class WordTokenizer:
     def _bytes(self, ids: list[int]) -> bytes:
         return array("H" if self.dtype.itemsize == 2 else "I", ids).tobytes()
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        parted = [None if b"<|" in t else _WORD_END.sub(rb" \1", t.lower()).split() for t in texts]
-        new = set(chain.from_iterable(filter(None, parted))).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(chain.from_iterable(filter(None, parted)))
-        if new:
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        got = list(map(self.known.get, words))
+        if None in got:
+            new = list({words[i] for i, ids in enumerate(got) if ids is None})
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known.clear()
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, self._bytes(e.ids)) for w, e in zip(new, found))
-        return [self._whole(t) if words is None else b"".join(map(self.known.__getitem__, words))
-                for t, words in zip(texts, parted)]
+            more = {w: self._bytes(e.ids) for w, e in zip(new, found)}
+            self.known.update(more)
+            got = [more[w] if ids is None else ids for w, ids in zip(words, got)]
+        return got
 
     def encode_column(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of each text of a column, about a megabyte of text at a time."""
         for texts in slices(column):
-            yield from self.encode([texts.bytes_of(i) for i in range(len(texts))])
+            parted = _part_marks(texts)
+            words = [parted.bytes_of(i).lower().split() for i in range(len(texts))]
+            ids, at = self._ids(list(chain.from_iterable(words))), 0
+            for i, own in enumerate(words):
+                text = texts.bytes_of(i)
+                yield self._whole(text) if b"<|" in text else b"".join(ids[at: at + len(own)])
+                at += len(own)
 
 
 @lru_cache(maxsize=2)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from landscore.llm.benchmark_overlap import find_benchmark_passages, is_contaminated
 from landscore.llm.byte_repeats import remove_repeated_strings
 from landscore.llm.chat_format import format_chats, read_loss, read_turns, records_of_turns
+from landscore.llm.corpus_scores import score_documents
 from landscore.llm.length_buckets import pack_by_length
 from landscore.llm.license_scan import find_licenses
 from landscore.llm.quality_outliers import judge_quality
@@ -84,3 +85,9 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
                        F.char_length("learned").cast("long").alias("loss_chars"),
                        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document; a tenth of them, chosen by their ids, are held out of training."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(_documents(spark, root), held_out)

@@ -22,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from landscore.llm.keys import KEYS, attach, keyed, original_id, stored
+from landscore.llm.keys import KEYS, attach, keyed, stored
 from landscore.llm.words import SLICE_BYTES, U64, ByteHashes, Texts, mix, slices
 
 #: Starts that the rows of the second and third pass stand for, at most.
@@ -172,22 +173,35 @@ def merged(start: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return start[new], end[np.flatnonzero(np.append(new[1:], True))]
 
 
-def remove_repeated_strings(docs: DataFrame, size: int = 400, keep_first: bool = False, id_col: str = "doc_id",
-                            text_col: str = "text") -> DataFrame:
+def _whole_characters(data: bytes, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs without the parts of characters at their borders."""
+    inner = np.append((np.frombuffer(data, np.uint8) & 0xC0) == 0x80, False)
+    start, end = start.copy(), end.copy()
+    for _ in range(3):
+        start += inner[start]
+        end -= inner[end]
+    some = start < end
+    return start[some], end[some]
+
+
+def remove_repeated_strings(docs: DataFrame, size: int = 400, keep_first: bool = False, characters: bool = False,
+                            id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Each document without the bytes of strings of ``size`` bytes that also start elsewhere.
 
     Texts are compared as UTF-8; a string may repeat within its own document,
     and overlap itself. Strings are judged on the input, not on what is left.
-    With ``keep_first`` the first place of each string keeps its bytes.
-
-    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of
-    removed bytes) and ``kept`` (the bytes left, which may begin or end within
-    a character). A NULL text is empty, and a text shorter than ``size`` stays
-    as it is. Rows alike in id and text are copies of each other, so both lose
-    their text. Other columns are ignored.
+    With ``keep_first`` the first place of each string keeps its bytes. With
+    ``characters``, characters that a removed run only touches stay whole.
+
+    Returns ``document`` (a struct of the columns ``keep``, by default only
+    ``id_col``), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs of removed
+    bytes) and ``kept`` (the bytes left). A NULL text is empty, and a text
+    shorter than ``size`` stays as it is. Rows alike in id and text are copies
+    of each other, so both lose their text.
     """
-    source = keyed(docs, id_col, text_col)
-    found = attach(source, stored(repeated_strings(source, size, keep_first), "repeats"), ["spans"])
+    source = keyed(docs, id_col, text_col, F.struct(*(keep or [id_col])).alias("document"))
+    repeats = stored(repeated_strings(source.select(*KEYS, "text"), size, keep_first), "repeats")
+    found = attach(source, repeats, ["spans"]).select("document", "text", "spans")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,15 +211,16 @@ def remove_repeated_strings(docs: DataFrame, size: int = 400, keep_first: bool =
                 n = len(data)
                 if spans.is_valid:
                     start, end = merged(*(spans.values.field(i).to_numpy().astype(np.int64) for i in (0, 1)), size)
+                    if characters:
+                        start, end = _whole_characters(data, start, end)
                     removed, count = int((end - start).sum()), len(start)
                     edges = [0, *np.column_stack([start, end]).ravel().tolist(), n]
                     data = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((n, removed, count, data))
             n, removed, count, kept = zip(*rows) if rows else ((),) * 4
-            yield pa.record_batch({"key_id": batch["key_id"], "n_bytes": pa.array(n, pa.int64()),
+            yield pa.record_batch({"document": batch["document"], "n_bytes": pa.array(n, pa.int64()),
                                    "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(count, pa.int64()),
                                    "kept": pa.array(kept, pa.binary())})
 
-    return (found.select("key_id", "text", "spans")
-            .mapInArrow(cut, "key_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-            .select(original_id().alias(id_col), "n_bytes", "n_removed", "n_spans", "kept"))
+    counts = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
+    return found.mapInArrow(cut, StructType([found.schema["document"], *counts]))

@@ -12,6 +12,7 @@ from landscore.llm.corpus_scores import score_documents
 from landscore.llm.length_buckets import pack_by_length
 from landscore.llm.license_scan import find_licenses
 from landscore.llm.quality_outliers import judge_quality
+from landscore.llm.similar_sets import similar_groups
 from landscore.llm.token_shards import read_token_shards, write_token_shards
 from landscore.llm.tokens import tokenizer_path
 from landscore.llm.window_dedup import remove_repeated_windows
@@ -71,7 +72,7 @@ def length_bucket_batches(spark: SparkSession, root: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document after all strings of 400 bytes that occur twice are removed."""
     cut = remove_repeated_strings(_documents(spark, root), size=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
 def formatted_chats(conversations: DataFrame) -> DataFrame:
@@ -91,3 +92,8 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document; a tenth of them, chosen by their ids, are held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_documents(_documents(spark, root), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_groups(_documents(spark, root)).select("doc_id", "n_shingles", "component_id")

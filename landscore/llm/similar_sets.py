@@ -70,7 +70,8 @@ def _lone_shingles(source: DataFrame, size: int) -> DataFrame:
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, GROUP_BYTES):
             sets = [s for texts in slices(table["text"]) for s in shingle_sets(texts, size)]
-            row, hashes = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+            row, hashes = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets]), np.concatenate(sets)
+            del sets
             order = np.argsort(hashes, kind="stable")
             same = hashes[order[1:]] == hashes[order[:-1]]
             later, twice = np.zeros(len(row), bool), np.zeros(len(row), bool)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from landscore.llm.words import U64, from_planes, mix, to_planes
 
 #: Text bytes for each bucket; bounds what one bucket brings into memory.
-BUCKET_BYTES = 6 << 20
+BUCKET_BYTES = 4 << 20
 #: Text bytes whose hashes are packed together.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 5 << 20
 #: Bytes kept of each hash. The bucket stands for the highest byte.
 HASH_WIDTH = 7
 

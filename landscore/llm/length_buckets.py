@@ -55,7 +55,7 @@ def pack_by_length(docs: DataFrame, vocabulary: str, max_tokens: int = 2048, bud
     packed each for itself; an empty table gives no rows.
     """
     def count(column: pa.Array) -> dict[str, pa.Array]:
-        tokenizer = word_tokenizer(vocabulary)
+        tokenizer = word_tokenizer(vocabulary, remembered=300_000)
         n = [len(ids) // tokenizer.dtype.itemsize + 1 for ids in tokenizer.encode_column(column)]
         return {"tokens": pa.array(n, pa.int64())}
 

@@ -30,7 +30,7 @@ from landscore.llm.words import U64, Texts, column_bytes, gathered, hash_words,
 from landscore.plans.districts import connected_components
 
 #: Leading sets that each set is compared with before the groups are formed.
-LEADERS = 4
+LEADERS = 2
 #: Cells in which shingles are counted to order them by rarity; the order need only be the same for all sets.
 CELLS = 1 << 18
 #: Two hashes that only equal sets share.
@@ -233,7 +233,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     links = stored(_linked(_with_leaders(index), sets, percent), "leader-links")
     groups = connected_components(sets.select("node"), links)
     more = stored(_linked(_across_groups(index, groups, percent), sets, percent), "other-links")
-    groups = stored(connected_components(sets.select("node"), links.unionAll(more)), "set-groups")
+    # Only whole groups are left to be joined.
+    named = groups.withColumnsRenamed({"node": "src", "label": "a"})
+    bridges = (more.join(named, "src").join(groups.withColumnsRenamed({"node": "dst", "label": "b"}), "dst")
+               .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
+    joined = connected_components(groups.select(F.col("label").alias("node")).distinct(), bridges)
+    groups = stored(groups.join(joined.withColumnsRenamed({"node": "label", "label": "all"}), "label")
+                    .select("node", F.col("all").alias("label")), "set-groups")
 
     named = groups.join(nodes, "node")
     smallest = named.groupBy("label").agg(F.min(F.struct(*KEYS)).alias("least"))

@@ -45,7 +45,8 @@ class WordTokenizer:
     Ids come as bytes: little-endian numbers of ``dtype``, one after the other.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, remembered: int) -> None:
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
@@ -60,7 +61,7 @@ class WordTokenizer:
         got = list(map(self.known.get, words))
         if None in got:
             new = list({words[i] for i, ids in enumerate(got) if ids is None})
-            if len(self.known) + len(new) > REMEMBERED:
+            if len(self.known) + len(new) > self.remembered:
                 self.known.clear()
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             more = {w: self._bytes(e.ids) for w, e in zip(new, found)}
@@ -81,7 +82,7 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, loaded once in each process."""
+def word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
+    """The tokenizer of a file, loaded once in each process. A remembered word takes some 150 bytes."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)

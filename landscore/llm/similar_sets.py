@@ -238,7 +238,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     bridges = (more.join(named, "src").join(groups.withColumnsRenamed({"node": "dst", "label": "b"}), "dst")
                .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct())
     joined = connected_components(groups.select(F.col("label").alias("node")).distinct(), bridges)
-    groups = stored(groups.join(joined.withColumnsRenamed({"node": "label", "label": "all"}), "label")
+    groups = stored(groups.join(joined.select(F.col("node").alias("label"), F.col("label").alias("all")), "label")
                     .select("node", F.col("all").alias("label")), "set-groups")
 
     named = groups.join(nodes, "node")

@@ -30,6 +30,13 @@ TOKEN_VALUES = {
 # A plain decimal number: optional sign, digits, optional fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+
+
+def is_number(text: Column) -> Column:
+    """Whether the whole text is a plain number; a line break after it is not part of one."""
+    return text.rlike(NUMBER_PATTERN[:-1] + r"\z")
+
+
 KIND_NUMBER = "number"
 KIND_TOKEN = "token"
 KIND_MISSING = "missing"
@@ -48,7 +55,7 @@ def measure_kind(raw: Column) -> Column:
     return (
         F.when(raw.isNull() | raw.isin(MISSING_SPELLINGS), F.lit(KIND_MISSING))
         .when(raw.isin(list(TOKEN_VALUES)), F.lit(KIND_TOKEN))
-        .when(raw.rlike(NUMBER_PATTERN), F.lit(KIND_NUMBER))
+        .when(is_number(raw), F.lit(KIND_NUMBER))
         .otherwise(F.lit(KIND_UNDECODABLE))
     )
 
@@ -58,7 +65,7 @@ def measure_value(raw: Column) -> Column:
     return (
         F.when(raw.isNull() | raw.isin(MISSING_SPELLINGS), F.lit(None).cast("double"))
         .when(raw.isin(list(TOKEN_VALUES)), _token_map()[raw])
-        .when(raw.rlike(NUMBER_PATTERN), raw.cast("double"))
+        .when(is_number(raw), raw.cast("double"))
         .otherwise(F.lit(None).cast("double"))
     )
 
@@ -70,7 +77,7 @@ def strict_measure_value(raw: Column, what: str) -> Column:
     the point where the value is computed, e.g. rows kept by earlier joins.
     """
     undecodable = raw.isNotNull() & ~raw.isin(MISSING_SPELLINGS) \
-        & ~raw.isin(list(TOKEN_VALUES)) & ~raw.rlike(NUMBER_PATTERN)
+        & ~raw.isin(list(TOKEN_VALUES)) & ~is_number(raw)
     message = F.concat(F.lit(f"undecodable {what} value: '"), raw, F.lit("'"))
     return F.when(undecodable, F.raise_error(message).cast("double")) \
         .otherwise(measure_value(raw))
@@ -78,4 +85,4 @@ def strict_measure_value(raw: Column, what: str) -> Column:
 
 def code_bigint(raw: Column) -> Column:
     """A report or directory code as bigint; NULL when it is not an integer."""
-    return F.when(raw.rlike(r"^[+-]?[0-9]+$"), raw.try_cast("bigint"))
+    return F.when(raw.rlike(r"^[+-]?[0-9]+\z"), raw.try_cast("bigint"))

@@ -121,7 +121,7 @@ def district_area_check(spark: SparkSession, root: str, tolerance: float = 0.01)
                    geometry_area(F.col("geometry")).alias("computed_area"),
                    geometry_length(F.col("geometry")).alias("computed_length"),
                    "shape_area")
-    rel = F.abs(F.col("computed_area") - F.col("shape_area")) / F.col("computed_area")
+    rel = F.try_divide(F.abs(F.col("computed_area") - F.col("shape_area")), F.col("computed_area"))
     return out.withColumn("rel_diff", F.when(F.col("shape_area").isNotNull(), rel)) \
         .withColumn("ok", F.coalesce(F.col("rel_diff") <= tolerance, F.lit(False)))
 

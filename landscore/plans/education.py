@@ -205,9 +205,12 @@ def measure_means(rows: DataFrame, enrolled: str = "enrolled") -> DataFrame:
 
 
 def _score(rows: DataFrame, required_extra: list[str]) -> DataFrame:
-    """Attach means, impute the sentinel and compute score and log."""
+    """Attach means, impute the sentinel and compute score and log.
+
+    The means have one row a school year, so they go to the rows.
+    """
     means = measure_means(rows)
-    scored = null_safe_join(rows, means, ["school_year"], "inner")
+    scored = null_safe_join(rows, F.broadcast(means), ["school_year"], "inner")
     e2 = impute_sentinel(F.col("enrolled"), F.col("mean_enrolled"))
     scored = scored.withColumn("total_enrolled", e2)
     score = score_with_fallback(

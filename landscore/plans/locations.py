@@ -159,10 +159,14 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     (the raw JSON text of the features array)."""
     top = F.from_json(F.col("body"), "map<string,string>")
     r = responses.withColumn("_top", top)
-    is_json = F.col("_top").isNotNull()
+    # Within brackets, text after the object is an error and not ignored.
+    whole = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    is_json = (F.col("_top").isNotNull() & whole.isNotNull()
+               & F.try_variant_get(whole, "$[1]", "variant").isNull())
     has_error = F.coalesce(F.map_contains_key(F.col("_top"), "error"), F.lit(False))
     features = F.col("_top")["features"]
-    is_array = F.coalesce(F.json_array_length(features).isNotNull(), F.lit(False))
+    kind = F.schema_of_variant(F.try_variant_get(whole, "$[0].features", "variant"))
+    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
     truncated = F.coalesce(F.lower(F.col("_top")["exceededTransferLimit"]) == "true", F.lit(False))
     ok = F.col("http_status") == 200
     category = (F.when(~ok, F.lit("http")).when(~is_json, F.lit("invalid"))

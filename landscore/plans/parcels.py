@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.measures import NUMBER_PATTERN, code_bigint
+from ..functions.measures import code_bigint, is_number
 from ..functions.text import (decode_replacing, decode_strict, empty_to_null,
                               field_at, split_fields, strip_whitespace)
 from ..operators.joins import broadcast_if_small
@@ -49,7 +49,7 @@ NUMERIC_FIELDS = [
 STATE_FIELD = "SITUS STATE"
 CLIP_FIELD = "CLIP"
 CODE_FIELD = "PROPERTY INDICATOR CODE"
-CLIP_PATTERN = r"^[0-9]{10}$"
+CLIP_PATTERN = r"^[0-9]{10}\z"
 
 DEFAULT_STATE = "MI"
 
@@ -269,7 +269,7 @@ def parcel_state_split(spark: SparkSession, root: str, out: str | None = None) -
 # ------------------------------------------------------------- quarantine
 
 def _is_number(text: Column) -> Column:
-    return text.rlike(NUMBER_PATTERN)
+    return is_number(text)
 
 
 def bad_row_reason() -> Column:

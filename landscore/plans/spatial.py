@@ -239,6 +239,11 @@ NEAREST_LEVELS = ((CELL_DEG, 1), (CELL_DEG, 4), (0.25, 3), (1.25, 3), (6.25, 3),
                   (45.0, 2), (180.0, 1))
 
 
+def _in_range(degrees: Column, limit: int) -> Column:
+    """The angle for choosing a cell; one out of range goes to the outermost cell."""
+    return F.greatest(F.lit(-float(limit)), F.least(degrees, F.lit(limit - 1e-9)))
+
+
 def nearest_point(left: DataFrame, right: DataFrame, levels=NEAREST_LEVELS) -> DataFrame:
     """Exact nearest ``right`` point for every ``left`` point.
 
@@ -256,18 +261,22 @@ def nearest_point(left: DataFrame, right: DataFrame, levels=NEAREST_LEVELS) -> D
     best_struct = F.min(F.struct(F.col("d").alias("distance_m"), F.col("rid").alias("rid"),
                                  *[F.col(c) for c in payload])).alias("best")
     for cell, ring in levels:
-        here = todo.withColumn("cx", _cell(F.col("lon"), cell)) \
-            .withColumn("cy", _cell(F.col("lat"), cell))
+        last = (cell, ring) == levels[-1]
+        here = todo.withColumn("cx", _cell(_in_range(F.col("lon"), 180), cell)) \
+            .withColumn("cy", _cell(_in_range(F.col("lat"), 90), cell))
         listed = r.select("*", F.explode(_ring_cells(ring)).alias("o")).select(
-            (_cell(F.col("rlon"), cell) + F.col("o.dx")).alias("cx"),
-            (_cell(F.col("rlat"), cell) + F.col("o.dy")).alias("cy"),
+            (_cell(_in_range(F.col("rlon"), 180), cell) + F.col("o.dx")).alias("cx"),
+            (_cell(_in_range(F.col("rlat"), 90), cell) + F.col("o.dy")).alias("cy"),
             "rid", "rlat", "rlon", *payload)
+        # A block that touches the date line misses neighbours on its other side.
+        inside = ((F.abs(F.col("lon")) + (ring + 1) * cell < 180) & (F.abs(F.col("lat")) <= 90))
         cand = here.join(broadcast_if_small(listed, LISTING_BROADCAST_ROWS), ["cx", "cy"]).withColumn(
             "d", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
         best = cand.groupBy("lid").agg(best_struct)
         checked = here.join(best, "lid", "left").withColumn(
-            "settled", F.col("best").isNotNull() & (F.col("best.distance_m") < _outside_lower_bound(
-                F.col("lat"), F.col("lon"), F.col("cx"), F.col("cy"), ring, cell))).checkpoint()
+            "settled", F.col("best").isNotNull() & (F.lit(last) | inside & (
+                F.col("best.distance_m") < _outside_lower_bound(
+                    F.col("lat"), F.col("lon"), F.col("cx"), F.col("cy"), ring, cell)))).checkpoint()
         found.append(checked.where(F.col("settled")).select("lid", "best"))
         todo = checked.where(~F.col("settled")).select("lid", "lat", "lon")
         if todo.limit(1).count() == 0:

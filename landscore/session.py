@@ -28,13 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in a local test, a fresh folder
-    under the system temporary directory is created and registered.
+    directory). When neither is set, a local session gets a fresh folder under
+    the system temporary directory; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="landscore-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

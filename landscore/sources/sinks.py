@@ -22,6 +22,7 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV part files, each with a header row, in a new folder."""
     (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 

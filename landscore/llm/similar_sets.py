@@ -171,9 +171,16 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_leaders(index: DataFrame) -> DataFrame:
-    """Each set paired with the leading sets of its lists, by several orders."""
+    """Each set paired with the leading sets of its lists.
+
+    One leader is the set in which the list's shingle has the earliest place.
+    It has the fewest rare shingles of its own, as the original of many edited
+    copies does, and is linked to most of them. The others are arbitrary.
+    """
     def first(i: int) -> Column:
-        return F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("rank"), F.col("node").alias("lead"))).alias(f"lead{i}")
+        rank = [F.xxhash64("node", F.lit(i)).alias("rank"), F.col("node").alias("lead")]
+        place = F.col("place") if i == 0 else F.lit(0).cast("long")
+        return F.min(F.struct(place.alias("place"), *rank)).alias(f"lead{i}")
 
     leaders = [first(i) for i in range(LEADERS)]
     names = [f"lead{i}" for i in range(LEADERS)]

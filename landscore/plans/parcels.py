@@ -2,8 +2,8 @@
 the current-parcel table and the property-code dataset.
 
 Every archive's line 1 names its fields, and layouts differ between
-archives, so each data line is read with its own archive's header. The
-header table has one row per archive; it is broadcast after a size check, so
+files, so each data line is read with the header of its own archive member.
+The header table has one row per member; it is broadcast after a size check, so
 the lines are never shuffled by archive (one archive may hold a large share
 of all lines). Everything else is column expressions and grouped
 aggregations with map-side combining.
@@ -65,19 +65,28 @@ def _pos_name(field: str) -> str:
 
 # ------------------------------------------------------------------ headers
 
+# One file of the feed: each member of an archive has a header of its own.
+FILE_KEY = ["archive", "member"]
+
+
+def with_file_key(lines: DataFrame) -> DataFrame:
+    """``lines`` with an unnamed member as empty text, so that it joins."""
+    return lines.withColumn("member", F.coalesce("member", F.lit("")))
+
+
 def bind_headers(lines: DataFrame) -> DataFrame:
-    """One row per archive: header text, field list, count and the 1-based
+    """One row per archive member: header text, field count and the 1-based
     position of every known field (NULL when absent or undecodable)."""
     header = strip_whitespace(decode_strict(F.col("line")))
     fields = split_fields(F.col("header"))
-    h = lines.where(F.col("line_no") == 1).select("archive", header.alias("header"))
+    h = with_file_key(lines.where(F.col("line_no") == 1)).select(*FILE_KEY, header.alias("header"))
 
     def position(name: str) -> Column:
         p = F.array_position(fields, name)
         return F.when(F.col("header").isNotNull() & (p > 0), p).cast("int")
 
     return h.select(
-        "archive", "header",
+        *FILE_KEY, "header",
         F.when(F.col("header").isNotNull(), F.size(fields)).cast("int").alias("field_count"),
         *[position(f).alias(_pos_name(f)) for f in PARCEL_FIELDS],
     )
@@ -85,9 +94,9 @@ def bind_headers(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines (line_no > 1) decoded, stripped, split and bound to their
-    archive's header, with a ``status`` per line for the given state rules."""
+    own file's header, with a ``status`` per line for the given state rules."""
     headers = bind_headers(lines) if headers is None else headers
-    data = spread(lines.where(F.col("line_no") > 1))
+    data = spread(with_file_key(lines.where(F.col("line_no") > 1)))
     text = decode_strict(F.col("line"))
     parsed = data.select(
         "archive", "member", "line_no", "extracted_at", "line",
@@ -95,7 +104,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         strip_whitespace(text).alias("stripped"),
     ).withColumn("fields", split_fields(F.col("stripped")))
     parsed = parsed.withColumn("n_fields", F.size("fields").cast("int"))
-    return parsed.join(broadcast_if_small(headers.drop("header")), "archive", "left")
+    return parsed.join(broadcast_if_small(headers.drop("header")), FILE_KEY, "left")
 
 
 def field(name: str) -> Column:
@@ -128,12 +137,12 @@ def parcel_header_bind(spark: SparkSession, root: str) -> DataFrame:
 def parcel_header_variants(spark: SparkSession, root: str) -> DataFrame:
     """Distinct header layouts with their archive and data-line counts."""
     lines = read_parcel_lines(spark, root)
-    h = bind_headers(lines).select("archive", "header")
-    per_archive = (lines.where(F.col("line_no") > 1).groupBy("archive")
-                   .agg(F.count(F.lit(1)).alias("data_lines")))
-    joined = h.join(per_archive, "archive", "left")
+    h = bind_headers(lines).select(*FILE_KEY, "header")
+    per_file = (with_file_key(lines.where(F.col("line_no") > 1)).groupBy(*FILE_KEY)
+                .agg(F.count(F.lit(1)).alias("data_lines")))
+    joined = h.join(per_file, FILE_KEY, "left")
     return joined.groupBy("header").agg(
-        F.count(F.lit(1)).alias("archives"),
+        F.countDistinct("archive").alias("archives"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
         F.min("archive").alias("first_archive"))
 
@@ -177,8 +186,7 @@ def write_extract_text(spark: SparkSession, rows: DataFrame, headers: DataFrame,
     """
     layouts = [r.header for r in headers.where(F.col("header").isNotNull())
                .select("header").distinct().collect()]
-    with_header = rows.join(broadcast_if_small(headers.select("archive", "header")),
-                            "archive")
+    with_header = rows.join(broadcast_if_small(headers.select(*FILE_KEY, "header")), FILE_KEY)
     for i, header in enumerate(sorted(layouts)):
         part = with_header.where(F.col("header") == header)
         cols = [c for c in dict.fromkeys(["archive", partition_col])]
@@ -190,7 +198,7 @@ def _compact(classified: DataFrame) -> DataFrame:
     """The columns both extract outputs need, parsed once."""
     bad = F.col("status").isin(STATUS_INVALID, STATUS_SHORT)
     return classified.select(
-        "archive", "line_no", "status", field(CLIP_FIELD).alias("clip"),
+        *FILE_KEY, "line_no", "status", field(CLIP_FIELD).alias("clip"),
         field(STATE_FIELD).alias("situs_state"), F.col("stripped").alias("line"),
         F.when(bad, decode_replacing(F.col("line"))).alias("line_text"))
 
@@ -210,17 +218,17 @@ def run_state_extract(spark: SparkSession, lines: DataFrame, out: str,
                       state: str = DEFAULT_STATE) -> DataFrame:
     """Extract ``state``'s lines into ``out``.
 
-    Writes ``out/rows`` (Parquet: archive, line_no, clip, line),
+    Writes ``out/rows`` (Parquet: archive, member, line_no, clip, line),
     ``out/quarantine`` (Parquet: archive, line_no, reason, line_text) and
     ``out/text`` (pipe-delimited files, header first). Lines are parsed once
-    for both tables. Returns the rows table.
+    for both tables. Returns the rows table without ``member``.
     """
     compact = _compact(classify_lines(lines, state))
-    kept = compact.where(F.col("status") == STATUS_KEPT).select("archive", "line_no", "clip", "line")
+    kept = compact.where(F.col("status") == STATUS_KEPT).select(*FILE_KEY, "line_no", "clip", "line")
     _write_outputs(compact, kept, out)
     rows = spark.read.parquet(f"{out}/rows")
     write_extract_text(spark, rows, bind_headers(lines), f"{out}/text")
-    return rows
+    return rows.drop("member")
 
 
 def parcel_state_extract(spark: SparkSession, root: str, state: str = DEFAULT_STATE,
@@ -258,12 +266,12 @@ def parcel_state_split(spark: SparkSession, root: str, out: str | None = None) -
     lines = read_parcel_lines(spark, root)
     compact = _compact(classify_lines(lines, DEFAULT_STATE))
     carried = compact.where(F.col("status").isin(STATUS_KEPT, STATUS_OTHER)).select(
-        "archive", "line_no", "situs_state", "line")
+        *FILE_KEY, "line_no", "situs_state", "line")
     _write_outputs(compact, carried, out)
     written = spark.read.parquet(f"{out}/rows")
     write_extract_text(spark, written, bind_headers(lines), f"{out}/text",
                        partition_col="situs_state")
-    return written
+    return written.drop("member")
 
 
 # ------------------------------------------------------------- quarantine

@@ -40,22 +40,23 @@ class HeaderHold:
     def resolve(self, lines: DataFrame, batch_id: int) -> DataFrame:
         """Parsed data lines of this batch that can be read now (see
         :func:`landscore.plans.parcels.parse_lines`)."""
-        spark = self.spark
+        spark, key = self.spark, pc.FILE_KEY
+        lines = pc.with_file_key(lines)
         write_batch(pc.bind_headers(lines), self.headers, batch_id)
         known = read_batches(spark, self.headers, self.header_schema, upto=batch_id)
-        first = first_by_order(known, ["archive"], ["batch"])
+        first = first_by_order(known, key, ["batch"])
         earlier = read_batches(spark, self.headers, self.header_schema, before=batch_id) \
-            .select("archive").distinct()
-        fresh = first.where(F.col("batch") == batch_id).select("archive") \
-            .join(earlier, "archive", "left_anti")
+            .select(*key).distinct()
+        fresh = first.where(F.col("batch") == batch_id).select(*key) \
+            .join(earlier, key, "left_anti")
         data = lines.where(F.col("line_no") > 1)
         decodable = is_valid_utf8(F.col("line"))
-        waiting = data.where(decodable).join(first.select("archive"), "archive", "left_anti")
+        waiting = data.where(decodable).join(first.select(*key), key, "left_anti")
         write_batch(waiting, self.pending, batch_id)
-        ready = data.join(first.select("archive"), "archive", "left_semi") \
-            .unionByName(data.where(~decodable).join(first.select("archive"), "archive", "left_anti"))
+        ready = data.join(first.select(*key), key, "left_semi") \
+            .unionByName(data.where(~decodable).join(first.select(*key), key, "left_anti"))
         released = read_batches(spark, self.pending, PARCEL_LINES_SCHEMA, before=batch_id) \
-            .drop("batch").join(fresh, "archive", "left_semi")
+            .drop("batch").join(fresh, key, "left_semi")
         headers = first.drop("batch")
         # parse_lines also filters line_no > 1; header rows are not in these frames.
         return pc.parse_lines(ready.unionByName(released), headers)

@@ -162,3 +162,25 @@ def test_extract_text_reads_back_as_records(spark, archives):
     assert got == sorted(r.line for r in rows)
     desc = [r["STATE USE DESCRIPTION"] for r in back.collect() if r.CLIP == "0003"]
     assert desc == ['SHOP, 12" WALL']
+
+
+def test_each_member_has_its_own_header(spark):
+    # Two made-up members of one archive: a second layout, then the first one again.
+    folder = tempfile.mkdtemp(prefix="landscore-members-")
+    path = os.path.join(folder, "two.zip")
+    members = {"a.txt": ("CLIP|SITUS STATE", "0001|MI"), "b.txt": ("SITUS STATE|CLIP", "MI|0002"),
+               "c.txt": ("CLIP|SITUS STATE", "0003|MI")}
+    with zipfile.ZipFile(path, "w") as z:
+        for name, lines in members.items():
+            z.writestr(name, "\n".join(lines) + "\n")
+    lines = read_zip_lines(spark, [path])
+    out = f"{folder}/extract"
+    rows = pc.run_state_extract(spark, lines, out)
+    assert rows.columns == ["archive", "line_no", "clip", "line"]
+    assert sorted((r.clip, r.line) for r in rows.collect()) == [("0001", "0001|MI"), ("0002", "MI|0002"), ("0003", "0003|MI")]
+    text = {}
+    for name in glob.glob(f"{out}/text/*/archive=two.zip/part-*"):
+        with open(name, encoding="utf-8") as f:
+            header, *found = f.read().splitlines()
+        text.setdefault(header, []).extend(found)
+    assert {h: sorted(v) for h, v in text.items()} == {"CLIP|SITUS STATE": ["0001|MI", "0003|MI"], "SITUS STATE|CLIP": ["MI|0002"]}

@@ -22,31 +22,6 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"columns not found: {missing}; have {df.columns}")
 
 
-def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named columns in the given order; absent names are an error."""
-    require_columns(df, names)
-    return df.select(*[F.col(f"`{n}`") for n in names])
-
-
-def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Drop the named columns; unlike ``DataFrame.drop``, absent names fail."""
-    require_columns(df, names)
-    return df.drop(*names)
-
-
-def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace all column names by position."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
-    return df.toDF(*names)
-
-
-def rename_mapped(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename columns by a dictionary; absent names fail."""
-    require_columns(df, mapping)
-    return df.withColumnsRenamed(mapping)
-
-
 def _pick_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    agg) -> DataFrame:
     payload = [c for c in df.columns if c not in keys and c not in order]
@@ -104,24 +79,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                          *[F.col(n) for n in rcols.values()])
 
 
-def coalesce_columns(df: DataFrame, out: str, columns: Sequence[str]) -> DataFrame:
-    """``out`` = first non-NULL of ``columns``; the originals are dropped."""
-    require_columns(df, columns)
-    return df.withColumn(out, F.coalesce(*[F.col(c) for c in columns])) \
-        .drop(*[c for c in columns if c != out])
-
-
-def column_means(df: DataFrame, by: Sequence[str], columns: dict[str, str]) -> DataFrame:
-    """Means that skip missing values, per group ``by``: ``{out: column}``."""
-    return df.groupBy(*by).agg(*[F.avg(c).alias(o) for o, c in columns.items()])
-
-
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """UNION ALL by column name; columns absent from a frame become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-
 def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                         suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Full outer join with NULL-safe keys, written as an inner join plus the

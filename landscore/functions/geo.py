@@ -128,6 +128,10 @@ class ObliqueMercator:
     grid angle equal to the azimuth and no datum shift.
     """
 
+    #: The defaults under their names in projection files.
+    PARAMETERS = {"false_easting": 2546731.496, "false_northing": -4354009.816, "scale_factor": 0.9996,
+                  "azimuth": -22.74444, "longitude_of_center": -86.0, "latitude_of_center": 45.3091666666667}
+
     def __init__(self, a: float = 6378137.0, inv_f: float = 298.257222101,
                  lat_c: float = 45.3091666666667, lon_c: float = -86.0,
                  azimuth: float = -22.74444, k0: float = 0.9996,

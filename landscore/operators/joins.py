@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A side of at most this many rows is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
+from ..session import work_path
+from ..sources.sinks import write_table
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+def stored_side(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's shared work folder and read back.
 
-    The count is a separate, cheap job over a side that is small by design
-    (e.g. one row per archive). Beyond the limit the plain DataFrame is
-    returned and the optimizer picks a shuffle join instead.
+    A table derived from a large scan looks as large as that scan to the
+    optimizer. Once it is stored, Spark knows its size in bytes, and sends it
+    to every task or shuffles both sides by its own broadcast threshold.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    path = work_path(df.sparkSession, "join-side")
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

@@ -15,8 +15,8 @@ School scores (one row per school and year):
    (see :mod:`landscore.operators.scoring`).
 
 District scores follow the same steps on district roll-up rows, without
-deduplication: every at-risk row of a year is left-joined to the full join of
-Science, Social Studies and enrollment rows, so districts with several rows
+deduplication: every at-risk row of a year is left-joined to the Science, Social
+Studies and enrollment rows in turn, so districts with several rows
 per input fan out into their product.
 
 All steps are grouped aggregations and equi-joins, each year separately. The
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ..functions.measures import code_bigint, strict_measure_value
 from ..operators.scoring import (impute_sentinel, log_score,
                                  score_with_fallback)
-from ..operators.tables import first_by_order, null_safe_full_join, null_safe_join
+from ..operators.tables import first_by_order, null_safe_join
 from ..sources.reports import read_report
 from ..sources.sinks import write_csv
 
@@ -63,10 +63,12 @@ DISTRICT_SCORE_COLUMNS = [
 
 @dataclass
 class Reports:
+    """The report tables; district scores need no effectiveness report, school
+    scores no at-risk report."""
     enrollment: DataFrame
     assessment: DataFrame
-    effectiveness: DataFrame
-    atrisk: DataFrame
+    effectiveness: DataFrame | None = None
+    atrisk: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "Reports":
@@ -261,10 +263,11 @@ def district_measure_rows(r: Reports) -> DataFrame:
     soc = sets["social_studies"].withColumnRenamed("raw", "soc_raw")
     enr = sets["enrollment"].withColumnRenamed("raw", "enr_raw")
     atrisk = sets["atrisk"].withColumnRenamed("raw", "cnr_raw")
-    # Districts are not de-duplicated, so these joins are many-to-many; the
-    # inner-plus-unmatched form lets adaptive execution split a hot district.
-    measures = null_safe_full_join(null_safe_full_join(sci, soc, keys), enr, keys)
-    joined = null_safe_join(atrisk, measures, keys, "left")
+    # At-risk rows decide which districts appear, so the inputs join them in turn.
+    # Districts are not de-duplicated: several rows of an input multiply them.
+    joined = atrisk
+    for measure in (sci, soc, enr):
+        joined = null_safe_join(joined, measure, keys, "left")
     return joined.select(
         "school_year", "district_code",
         strict_measure_value(F.col("cnr_raw"), "college not ready").alias("college_not_ready"),

@@ -3,9 +3,9 @@ the current-parcel table and the property-code dataset.
 
 Every archive's line 1 names its fields, and layouts differ between
 files, so each data line is read with the header of its own archive member.
-The header table has one row per member; it is broadcast after a size check, so
-the lines are never shuffled by archive (one archive may hold a large share
-of all lines). Everything else is column expressions and grouped
+The header table has one row per member; it is stored before the join, so that
+Spark sees how small it is and sends it to the lines instead of shuffling them by
+archive (one archive may hold a large share of all lines). Everything else is column expressions and grouped
 aggregations with map-side combining.
 
 Line states, in order: not valid UTF-8; too short to reach the archive's
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from ..functions.measures import code_bigint, is_number
 from ..functions.text import (decode_replacing, decode_strict, empty_to_null,
                               field_at, split_fields, strip_whitespace)
-from ..operators.joins import broadcast_if_small
-from ..operators.partitioning import spread
+from ..operators.joins import stored_side
 from ..operators.tables import last_by_order
 from ..session import work_path
 from ..sources.parcels import read_parcel_lines
 from ..sources.markers import latest_version, next_version
-from ..sources.sinks import write_delimited_lines, write_table
+from ..sources.sinks import write_table, write_text_files
 
 # Field names of the parcel files, in their usual order.
 PARCEL_FIELDS = [
@@ -96,7 +95,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     """Data lines (line_no > 1) decoded, stripped, split and bound to their
     own file's header, with a ``status`` per line for the given state rules."""
     headers = bind_headers(lines) if headers is None else headers
-    data = spread(with_file_key(lines.where(F.col("line_no") > 1)))
+    data = with_file_key(lines.where(F.col("line_no") > 1))
     text = decode_strict(F.col("line"))
     parsed = data.select(
         "archive", "member", "line_no", "extracted_at", "line",
@@ -104,7 +103,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         strip_whitespace(text).alias("stripped"),
     ).withColumn("fields", split_fields(F.col("stripped")))
     parsed = parsed.withColumn("n_fields", F.size("fields").cast("int"))
-    return parsed.join(broadcast_if_small(headers.drop("header")), FILE_KEY, "left")
+    return parsed.join(stored_side(headers.drop("header")), FILE_KEY, "left")
 
 
 def field(name: str) -> Column:
@@ -176,22 +175,27 @@ def extract_quarantine(classified: DataFrame) -> DataFrame:
         decode_replacing(F.col("line")).alias("line_text"))
 
 
-def write_extract_text(spark: SparkSession, rows: DataFrame, headers: DataFrame,
-                       out: str, partition_col: str = "archive") -> None:
-    """Pipe-delimited text per archive, each part file starting with the
-    archive's header and lines written unquoted, exactly as extracted.
+# Lines of one archive member that share a text file.
+LINES_PER_FILE = 1_000_000
 
-    Layouts are few (one per file format), so the header texts are collected
-    and each layout is written by one distributed write.
+
+def write_extract_text(rows: DataFrame, headers: DataFrame, out: str,
+                       split_by: str | None = None) -> None:
+    """Pipe-delimited text below ``out``, each file starting with the header of
+    its archive member and holding the lines exactly as extracted.
+
+    ``rows``: archive, member, line_no, line and the optional column
+    ``split_by``, which gets a folder per value. A file holds up to
+    ``LINES_PER_FILE`` lines, so a huge member is written by many tasks.
     """
-    layouts = [r.header for r in headers.where(F.col("header").isNotNull())
-               .select("header").distinct().collect()]
-    with_header = rows.join(broadcast_if_small(headers.select(*FILE_KEY, "header")), FILE_KEY)
-    for i, header in enumerate(sorted(layouts)):
-        part = with_header.where(F.col("header") == header)
-        cols = [c for c in dict.fromkeys(["archive", partition_col])]
-        write_delimited_lines(part.select(*cols, "line"), "line", header,
-                              f"{out}/layout={i}", partition_by=cols)
+    folders = ["file", "archive", *([split_by] if split_by else [])]
+    slice_no = F.floor(F.col("line_no") / LINES_PER_FILE).cast("string")
+    lines = rows.withColumn("file", F.concat_ws(".", "member", slice_no))
+    tops = (lines.select("member", *folders).distinct()
+            .join(stored_side(headers.select(*FILE_KEY, "header")), FILE_KEY)
+            .select(*folders, F.lit(0).cast("bigint").alias("line_no"), F.col("header").alias("line")))
+    write_text_files(lines.select(*folders, "line_no", "line").unionByName(tops),
+                     "line", folders, ["line_no"], out)
 
 
 def _compact(classified: DataFrame) -> DataFrame:
@@ -214,21 +218,27 @@ def _write_outputs(compact: DataFrame, rows: DataFrame, out: str) -> None:
         compact.unpersist()
 
 
-def run_state_extract(spark: SparkSession, lines: DataFrame, out: str,
-                      state: str = DEFAULT_STATE) -> DataFrame:
+def write_state_extract(spark: SparkSession, lines: DataFrame, out: str,
+                        state: str = DEFAULT_STATE) -> DataFrame:
     """Extract ``state``'s lines into ``out``.
 
     Writes ``out/rows`` (Parquet: archive, member, line_no, clip, line),
     ``out/quarantine`` (Parquet: archive, line_no, reason, line_text) and
     ``out/text`` (pipe-delimited files, header first). Lines are parsed once
-    for both tables. Returns the rows table without ``member``.
+    for both tables. Returns the rows table.
     """
-    compact = _compact(classify_lines(lines, state))
+    compact = _compact(classify_lines(lines, state)).where(F.col("status") != STATUS_OTHER)
     kept = compact.where(F.col("status") == STATUS_KEPT).select(*FILE_KEY, "line_no", "clip", "line")
     _write_outputs(compact, kept, out)
     rows = spark.read.parquet(f"{out}/rows")
-    write_extract_text(spark, rows, bind_headers(lines), f"{out}/text")
-    return rows.drop("member")
+    write_extract_text(rows, bind_headers(lines), f"{out}/text")
+    return rows
+
+
+def run_state_extract(spark: SparkSession, lines: DataFrame, out: str,
+                      state: str = DEFAULT_STATE) -> DataFrame:
+    """:func:`write_state_extract`, returning the rows without ``member``."""
+    return write_state_extract(spark, lines, out, state).drop("member")
 
 
 def parcel_state_extract(spark: SparkSession, root: str, state: str = DEFAULT_STATE,
@@ -269,8 +279,7 @@ def parcel_state_split(spark: SparkSession, root: str, out: str | None = None) -
         *FILE_KEY, "line_no", "situs_state", "line")
     _write_outputs(compact, carried, out)
     written = spark.read.parquet(f"{out}/rows")
-    write_extract_text(spark, written, bind_headers(lines), f"{out}/text",
-                       partition_col="situs_state")
+    write_extract_text(written, bind_headers(lines), f"{out}/text", split_by="situs_state")
     return written.drop("member")
 
 

@@ -4,7 +4,8 @@ Point in polygon uses a cell index: each district polygon is listed under
 the grid cells its bounding box touches, points look up their own cell, and
 only those candidate pairs run the exact ring test. The index and the
 district geometries are small tables (they grow with the number of
-districts, not with parcels) and are broadcast after a size check.
+districts, not with parcels); they are stored first, so that Spark knows their
+size when it picks the join.
 
 Nearest school is exact: schools are listed under the cells around them and
 each parcel first looks at nearby cells. A candidate counts only when it is
@@ -25,7 +26,7 @@ from ..functions.geo import (EARTH_RADIUS_M, geometry_contains,
                              geometry_vertices, haversine_m, web_mercator_x,
                              web_mercator_y)
 from ..functions.measures import code_bigint
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import stored_side
 from ..operators.scoring import is_finite
 from ..operators.tables import null_safe_join
 from ..session import checkpoint_root
@@ -37,9 +38,6 @@ from .parcels import current_parcels
 from .score_reports import summarize_district_scores
 
 CELL_DEG = 0.05
-# School listings (schools x searched cells) up to this many rows, about
-# 100 MB, are broadcast so parcels are not shuffled for the cell join.
-LISTING_BROADCAST_ROWS = 2_000_000
 DEFAULT_SCHOOL_YEAR = "2022-23"
 DEFAULT_RADIUS_M = 5000.0
 
@@ -71,10 +69,10 @@ def points_in_polygons(points: DataFrame, boundaries: DataFrame, lon: str, lat:
     Adds ``objectid`` (district row) and ``district_code``; points in no
     district are absent.
     """
-    cells = broadcast_if_small(polygon_cells(boundaries, cell))
+    cells = stored_side(polygon_cells(boundaries, cell))
     v = geometry_vertices(F.col("geometry"))
     xs, ys = F.transform(v, lambda p: p["x"]), F.transform(v, lambda p: p["y"])
-    geoms = broadcast_if_small(boundaries.where(F.col("geometry").isNotNull()).select(
+    geoms = stored_side(boundaries.where(F.col("geometry").isNotNull()).select(
         F.col("objectid").alias("_oid"), F.col("geometry").alias("_g"),
         F.array_min(xs).alias("_x0"), F.array_max(xs).alias("_x1"),
         F.array_min(ys).alias("_y0"), F.array_max(ys).alias("_y1")))
@@ -166,6 +164,25 @@ def parcel_with_district_score(spark: SparkSession, root: str,
                     "district_log_score")
 
 
+def home_value_score_link(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly district scores go with home values, per school year.
+
+    Compares a parcel's district log score with the logarithm of its value per
+    living square foot, over all parcel and district pairs that have both. Lower
+    scores are better, so a negative correlation means dearer homes in better districts.
+    """
+    value, size = F.col("total_value_calculated"), F.col("size_living")
+    homes = parcel_district_pairs(spark, root, ("total_value_calculated", "size_living")).where(
+        (value > 0) & (size > 0)).select("district_code", F.ln(value / size).alias("y"))
+    scores = summarize_district_scores(ed.district_scores(spark, root)).where(
+        F.col("avg_log").isNotNull()).select("school_year", "district_code", F.col("avg_log").alias("x"))
+    varies = {c: F.min(c) < F.max(c) for c in "xy"}
+    return null_safe_join(homes, stored_side(scores), ["district_code"], "inner").groupBy("school_year").agg(
+        F.count(F.lit(1)).alias("pairs"), F.countDistinct("district_code").alias("districts"),
+        F.when(varies["x"] & varies["y"], F.corr("x", "y")).alias("correlation"),
+        F.when(varies["x"], F.regr_slope("y", "x")).alias("slope"))
+
+
 def district_polygons_with_scores(spark: SparkSession, root: str,
                                   school_year: str = DEFAULT_SCHOOL_YEAR) -> DataFrame:
     """District polygons in longitude/latitude with one year's score summary."""
@@ -270,7 +287,7 @@ def nearest_point(left: DataFrame, right: DataFrame, levels=NEAREST_LEVELS) -> D
             "rid", "rlat", "rlon", *payload)
         # A block that touches the date line misses neighbours on its other side.
         inside = ((F.abs(F.col("lon")) + (ring + 1) * cell < 180) & (F.abs(F.col("lat")) <= 90))
-        cand = here.join(broadcast_if_small(listed, LISTING_BROADCAST_ROWS), ["cx", "cy"]).withColumn(
+        cand = here.join(stored_side(listed), ["cx", "cy"]).withColumn(
             "d", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
         best = cand.groupBy("lid").agg(best_struct)
         checked = here.join(best, "lid", "left").withColumn(
@@ -327,7 +344,7 @@ def within_radius(left: DataFrame, right: DataFrame, radius_m: float,
     r = r.select("cx", "cy", "rid", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"),
                  *[c for c in right.columns if c not in ("rid", "lat", "lon")])
     lft = left.withColumn("cx", _cell(F.col("lon"), cell)).withColumn("cy", _cell(F.col("lat"), cell))
-    pairs = lft.join(broadcast_if_small(r, LISTING_BROADCAST_ROWS), ["cx", "cy"]).withColumn(
+    pairs = lft.join(stored_side(r), ["cx", "cy"]).withColumn(
         "distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
     return pairs.where(F.col("distance_m") <= radius_m).drop("cx", "cy")
 

@@ -37,19 +37,23 @@ def _sidecar(shp: str, ext: str) -> str:
     raise FileNotFoundError(f"{base}{ext} not found next to {shp}")
 
 
+def dbf_layout(f) -> tuple[list[tuple[str, int]], int, int, int]:
+    """(name, width) per field, header length, record length and count of an
+    open ``.dbf`` file."""
+    count, header_len, record_len = struct.unpack("<IHH", f.read(32)[4:12])
+    fields = []
+    while True:
+        d = f.read(32)
+        if not d or d[0] == 0x0D:
+            break
+        fields.append((d[:11].split(b"\x00")[0].decode("ascii"), d[16]))
+    return fields, header_len, record_len, count
+
+
 def dbf_fields(path: str) -> tuple[list[tuple[str, int]], int, int, int]:
-    """(name, width) per field, header length, record length and count."""
+    """:func:`dbf_layout` of the file at ``path``."""
     with open(path, "rb") as f:
-        head = f.read(32)
-        count, header_len, record_len = struct.unpack("<IHH", head[4:12])
-        fields = []
-        while True:
-            d = f.read(32)
-            if not d or d[0] == 0x0D:
-                break
-            name = d[:11].split(b"\x00")[0].decode("ascii")
-            fields.append((name, d[16]))
-    return fields, header_len, record_len, count
+        return dbf_layout(f)
 
 
 def _encoding(shp: str) -> str:
@@ -74,8 +78,16 @@ def _inside(ring, x, y) -> bool:
     return c
 
 
+def _holds(shell, hole) -> bool:
+    """Whether ``shell`` contains ``hole``; the two may touch at vertices."""
+    corners = set(shell)
+    (ax, ay), (bx, by) = hole[0], hole[1]
+    return _inside(shell, *next((p for p in hole if p not in corners), ((ax + bx) / 2, (ay + by) / 2)))
+
+
 def polygons_from_rings(rings):
-    """Group rings into polygons: clockwise shells, holes by containment."""
+    """Group rings into polygons: clockwise shells, each hole with the smallest
+    shell that contains it."""
     polys = []
     holes = []
     for r in rings:
@@ -83,8 +95,9 @@ def polygons_from_rings(rings):
             polys.append([r])
         else:
             holes.append(r)
+    shells = sorted(polys, key=lambda p: -_signed_area(p[0]))
     for h in holes:
-        owner = next((p for p in polys if _inside(p[0], *h[0])), polys[-1] if polys else None)
+        owner = next((p for p in shells if _holds(p[0], h)), polys[-1] if polys else None)
         if owner is None:
             polys.append([h])
         else:

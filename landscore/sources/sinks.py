@@ -9,6 +9,7 @@ version next to the old one (see :mod:`landscore.sources.markers`).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -26,22 +27,15 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("encoding", "UTF-8").csv(path))
 
 
-def write_delimited_lines(df: DataFrame, line_col: str, header: str, path: str,
-                          partition_by: list[str] | None = None) -> None:
-    """Write one text column verbatim, each part file starting with ``header``.
+def write_text_files(df: DataFrame, line: str, folders: list[str], order: list[str],
+                     path: str) -> None:
+    """Write the text column ``line`` exactly as it is, one file for each
+    combination of the ``folders`` columns, its lines in ``order``.
 
-    The header is written as the column name of a single-column CSV with
-    quoting, escaping and white-space trimming switched off, so every line is
-    written exactly as it is, separators and quotes included.
+    A missing folder value counts as empty. All lines of a file pass through one
+    task, so the ``folders`` must keep files to a size that a task can sort.
     """
-    cols = [*(partition_by or []), line_col]
-    out = df.select(*cols).withColumnRenamed(line_col, header)
-    writer = (out.write.mode("errorifexists").option("header", True)
-              .option("quote", "\u0000").option("escape", "\u0000")
-              .option("sep", "\u0001")
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("emptyValue", "").option("nullValue", ""))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    # Columns that cannot be NULL let the writer keep the order given here.
+    named = df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in folders], *order, line)
+    (named.repartition(*folders).sortWithinPartitions(*folders, *order).select(*folders, line)
+     .write.mode("errorifexists").partitionBy(*folders).text(path))

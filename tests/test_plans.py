@@ -37,7 +37,7 @@ def test_header_join_is_broadcast(spark, data_dir):
     lines = pc.read_parcel_lines(spark, os.path.join(data_dir, "sf0.001"))
     p = plan(pc.parse_lines(lines))
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
-    assert "GreaterThan(line_no,1)" in p and "EqualTo(line_no,1)" in p
+    assert "GreaterThan(line_no,1)" in p and "EqualTo(line_no,1)" in plan(pc.bind_headers(lines))
 
 
 def test_top_k_limits_before_shuffle(spark, data_dir):

@@ -155,6 +155,37 @@ def test_byte_model_is_a_distribution_and_learns(spark):
     assert near > far and isinstance(model, ByteModel)
 
 
+def test_byte_scores_use_every_context(spark):
+    rng = np.random.default_rng(3)
+    texts = [bytes(rng.choice(list(b"aabbcdefghijklmnop  "), 900).tolist()).decode() for _ in range(40)] + ["the end", None]
+    rows = [*enumerate(texts), (0, texts[0])]
+    count = defaultdict(Counter)
+    for i, text in rows:
+        data = "^^^^" + (text or "") + "$"
+        for at in range(4, len(data)) if i % 4 else ():
+            for length in range(5):
+                count[data[at - length:at]][data[at]] += 1
+    assert len(count) > 20_000
+
+    def chance(context, symbol):
+        seen = count[context] if context in count else {}
+        total = sum(seen.values())
+        if symbol in seen:
+            return seen[symbol] / (total + len(seen))
+        if not context:
+            return 1 / (total + len(seen)) * len(seen) / (256 - len(seen))
+        below = chance(context[1:], symbol)
+        return below * len(seen) / (total + len(seen)) / (1 - sum(chance(context[1:], s) for s in seen)) if seen else below
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_documents(docs, F.col("doc_id") % 4 == 0).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        data = "^^^^" + (texts[r["doc_id"]] or "") + "$"
+        want = sum(math.log10(chance(data[at - 4:at], data[at])) for at in range(4, len(data)))
+        assert r["score"] == pytest.approx(want, rel=1e-5)
+
+
 def test_word_scores_match_plain_version(docs):
     got = score_documents(docs, F.col("doc_id") % 2 == 0).collect()
     count = Counter(w for i, t in TEXTS if i is None or i % 2 for w in [*(t or "").split(), "\n"])

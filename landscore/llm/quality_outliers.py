@@ -147,20 +147,23 @@ def _covariance_determinant(rows: DataFrame, share: float, steps: int) -> DataFr
 
 
 def judge_quality(docs: DataFrame, keep: list[str] | None = None, lang_col: str = "lang", source_col: str = "source",
-                  text_col: str = "text", limit: float = 8.0, share: float = 0.75, steps: int = 6,
+                  text_col: str = "text", limit: float = 8.0, share: float = 0.5, steps: int = 6,
                   least: int = 100) -> DataFrame:
     """Judges each document by fixed rules and by its distance from the ordinary ones.
 
     The rules fail a text of fewer than 50 words, or with more than half of
     its words in three-word windows that it repeats. Of the others, those
     farther than ``limit`` from the centre of their language and source are
-    rejected; a source with fewer than ``least`` documents in a language is
-    judged with the other such sources.
+    rejected; a source with fewer than ``least`` such documents in a language is
+    judged with the other such sources. The centre and spread come from the
+    most central ``share`` of the documents that pass the rules: odd ones of one
+    kind are found as long as they are less than the rest.
 
     Returns ``document`` (a struct of the columns ``keep``, all by default),
     the counts in ``COUNTS``, ``base_failed``, ``distance`` and ``kept``. A NULL
     text counts as empty; NULL is a language and a source of its own. Equal
-    rows get the same verdict; an empty table gives none.
+    rows get the same verdict; an empty table gives none. ``distance`` is NULL
+    where no document passes the rules.
     """
     parts = {"lang": F.col(lang_col).cast("string"), "source": F.col(source_col).cast("string")}
     whole = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.struct(*[c.alias(n) for n, c in parts.items()])
@@ -169,12 +172,12 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None, lang_col: str
     counted = stored(counted.select("document.document", "document.part", *COUNTS), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
-    sizes = counted.groupBy("part").count().select(
+    sizes = counted.groupBy("part").agg(F.count_if(~failed).alias("count")).select(
         F.col("part").alias("own"), F.when(F.col("count") >= least, F.to_json("part"))
         .otherwise(F.to_json(F.struct("part.lang"))).alias("part"))
     rows = counted.withColumnsRenamed({"part": "own"}).join(sizes, "own").drop("own")
     rows = rows.withColumns(dict(zip(_X, _statistics())))
-    found = _covariance_determinant(rows.select("part", *_X), share, steps)
-    return (rows.join(found, "part").withColumn("distance", F.sqrt(_distance())).withColumn("base_failed", failed)
+    found = _covariance_determinant(rows.where(~failed).select("part", *_X), share, steps)
+    return (rows.join(found, "part", "left").withColumn("distance", F.sqrt(_distance())).withColumn("base_failed", failed)
             .select("document", *COUNTS, "base_failed", "distance",
                     (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept")))

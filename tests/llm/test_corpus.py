@@ -124,6 +124,20 @@ def test_quality_rejects_odd_make_up(spark):
     assert sum(got[i] for i in range(200)) >= 198
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_source(spark):
+    # Made-up texts: four in ten are lists of codes, and some more fail the fixed rules.
+    rng = np.random.default_rng(4)
+    words = ["the", "house", "near", "river", "stands", "old", "garden", "quiet", "green", "seven", "walks", "morning"]
+    rows = [(i, " ".join(f"{rng.choice(words)}{rng.integers(99)}" for _ in range(120)), "s") for i in range(180)]
+    rows += [(1000 + i, " ".join(f"#W{rng.integers(10**6)}$$|" for _ in range(120)), "s") for i in range(120)]
+    rows += [(2000 + i, "few words", "s") for i in range(150)] + [(3000, "few words", "t")]
+    docs = spark.createDataFrame([(i, t, None if s == "t" else "en", s) for i, t, s in rows],
+                                 "doc_id long, text string, lang string, source string")
+    got = {r["document"]["doc_id"]: r["kept"] for r in judge_quality(docs).collect()}
+    assert len(got) == len(rows) and not any(kept for i, kept in got.items() if i >= 1000)
+    assert sum(got[i] for i in range(180)) >= 178
+
+
 def test_offsets_and_shards_round_trip(docs, spark):
     values = np.cumsum(np.r_[0, 0, np.random.default_rng(2).integers(0, 5000, 2000), 0, 10**7])
     offsets = Offsets.of(values)

@@ -35,7 +35,7 @@ apache          | 0.5 | apache software licen     | apache software licen[sc]e
 bsd-2-clause    | 0.9 | bsd 2 clause              | (?:spdx license identifier )?bsd 2 clause(?: licen[sc]e)?
 bsd-2-clause    | 0.8 | simplified bsd            | simplified bsd licen[sc]e
 bsd-2-clause    | 0.8 | freebsd licen             | freebsd licen[sc]e
-bsd-2-clause    | 0.8 | 2 clause bsd              | (?:two|2) clause bsd(?: licen[sc]e)?
+bsd-2-clause    | 0.8 | clause bsd                | (?:two|2) clause bsd(?: licen[sc]e)?
 bsd-3-clause    | 0.9 | bsd 3 clause              | (?:spdx license identifier )?bsd 3 clause(?: licen[sc]e)?
 bsd-3-clause    | 1.0 | to endorse or promote products derived | (?:neither the name of|the names? of) .{1,120}? to endorse or promote products derived from this software
 bsd-3-clause    | 0.8 | new bsd licen             | new bsd licen[sc]e
@@ -44,7 +44,7 @@ bsd-3-clause    | 0.8 | 3 clause bsd              | 3 clause bsd(?: licen[sc]e)?
 bsd-4-clause    | 0.9 | bsd 4 clause              | bsd 4 clause(?: licen[sc]e)?
 bsd-4-clause    | 1.0 | all advertising materials mentioning | all advertising materials mentioning features or use of this software must display
 bsd             | 0.8 | redistribution and use in source and binary | redistribution and use in source and binary forms with or without modification are permitted
-bsd             | 0.5 | bsd licen                 | bsd (?:style )?licen[sc]ed?
+bsd             | 0.5 | bsd                       | bsd (?:style )?licen[sc]ed?
 bsd             | 0.5 | bsd style licen           | bsd style licen[sc]e
 agpl-3.0        | 0.9 | affero general public license | gnu affero general public license(?: as published by the free software foundation)?(?: either)?(?: version 3)?
 agpl-3.0        | 0.9 | agpl 3 0                  | agpl 3 0(?: only| or later)?

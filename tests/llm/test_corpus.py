@@ -1,6 +1,7 @@
 """Corpus operators against plain versions on small, made-up texts, odd rows included."""
 
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,7 +16,7 @@ from landscore.llm.benchmark_overlap import find_benchmark_passages
 from landscore.llm.chat_format import escape, format_chats, read_loss, read_turns, unescape
 from landscore.llm.corpus_scores import score_documents
 from landscore.llm.length_buckets import best_lengths, pack_by_length
-from landscore.llm.license_scan import Scanner, find_licenses
+from landscore.llm.license_scan import Scanner, _letters, find_licenses
 from landscore.llm.quality_outliers import judge_quality
 from landscore.llm.similar_sets import one_of_each_group, similar_groups
 from landscore.llm.token_shards import Offsets, read_token_shards, write_token_shards
@@ -222,6 +223,34 @@ def test_license_rules_and_containment(docs):
     assert find_licenses(docs).count() == len(TEXTS)
 
 
+def _matches(expression):
+    """Texts that a parsed expression matches: each branch, and each part with and without what is optional."""
+    found = [""]
+    for kind, value in expression:
+        name = str(kind)
+        if name == "LITERAL":
+            some = [chr(value)]
+        elif name == "BRANCH":
+            some = [m for branch in value[1] for m in _matches(branch)]
+        elif name == "SUBPATTERN":
+            some = _matches(value[3])
+        elif name.endswith("REPEAT"):
+            some = [m * n for m in _matches(value[2]) for n in {value[0], max(1, value[0])}]
+        elif name == "IN":
+            some = [chr(v if str(k) == "LITERAL" else v[0]) for k, v in value if str(k) in ("LITERAL", "RANGE")] or ["0"]
+        else:
+            some = ["x"]
+        found = [a + b for a in found for b in dict.fromkeys(some)]
+    return found
+
+
+def test_license_keywords_occur_in_all_matches():
+    for (label, _, keyword, expression), compiled in zip(Scanner().rules, Scanner().expressions):
+        for text in _matches(re._parser.parse(compiled.pattern[len("(?<= )"):-len("(?= )")])):
+            assert " " + _letters(keyword) in " " + text, (label, text)
+    assert [k[0] for k in Scanner().scan(b"Under a two-clause BSD")[2]] == ["bsd-2-clause"]
+
+
 def test_chat_layouts_round_trip(spark):
     # Made-up turns, some of which hold the template's own control strings.
     texts = ["</s>[INST] ok [/INST]", "<|user|>\nhi</s>\n", r"<\/s> [\\INST]", "a|", "", "é < b"]

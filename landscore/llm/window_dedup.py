@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landscore.llm.exchange import (GROUP_BYTES, NUMBERS, PACKED, Entries, bucket_count, hash_bucket,
-                                    numbers_by_document, pack, replies)
+                                    key_bucket, numbers_by_document, pack, replies)
 from landscore.llm.keys import KEYS, attach, keyed, original_id, stored
 from landscore.llm.words import from_planes, gathered, hash_words, slices, split_words, to_planes, window_hashes
 
@@ -66,28 +66,34 @@ def _later_in_bucket(e: Entries) -> np.ndarray:
     return np.sort(np.concatenate([at[later], np.flatnonzero(e.settled)]))
 
 
+def _places(table: pa.Table, size: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows of a table: the first place of each by bucket of its hash, settled ones by bucket of their document."""
+    table = _in_order(table)
+    keys = table["key_id"].to_numpy(), table["key_crc"].to_numpy().astype(np.uint32)
+    row, hashes, start = _windows_of(table, size)
+    order = np.argsort(hashes, kind="stable")
+    asked = np.ones(len(order), bool)
+    ordered = hashes[order]
+    asked[order[1:][ordered[1:] == ordered[:-1]]] = False
+    if asked.any():
+        yield pack(buckets, hash_bucket(hashes[asked], buckets), *keys, row[asked], start[asked], hashes[asked])
+    if not asked.all():
+        yield pack(buckets, key_bucket(*keys, buckets)[row[~asked]], *keys, row[~asked], start[~asked], settled=True)
+
+
 def later_windows(docs: DataFrame, size: int) -> DataFrame:
     """``key_id``, ``key_crc`` and ``numbers`` (first words) of keyed documents with windows that also start earlier.
 
     A task asks about each distinct window of its texts only once, at its
-    first place there; the other places are settled. So a passage of very
-    many documents reaches its bucket about once for each task.
+    first place there; the other places are settled and go to the bucket of
+    their document. So a passage of very many documents reaches its own bucket
+    about once for each task.
     """
     buckets = bucket_count(docs)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, GROUP_BYTES):
-            table = _in_order(table)
-            keys = table["key_id"].to_numpy(), table["key_crc"].to_numpy().astype(np.uint32)
-            row, hashes, start = _windows_of(table, size)
-            order = np.argsort(hashes, kind="stable")
-            asked = np.ones(len(order), bool)
-            ordered = hashes[order]
-            asked[order[1:][ordered[1:] == ordered[:-1]]] = False
-            for part, settled in ((asked, False), (~asked, True)):
-                if part.any():
-                    yield pack(buckets, hash_bucket(hashes[part], buckets), *keys, row[part], start[part],
-                               hashes[part], settled)
+            yield from _places(table, size, buckets)
 
     def later(table: pa.Table) -> pa.Table:
         entries = Entries(table)

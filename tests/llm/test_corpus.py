@@ -21,8 +21,8 @@ from landscore.llm.quality_outliers import judge_quality
 from landscore.llm.similar_sets import one_of_each_group, similar_groups
 from landscore.llm.token_shards import Offsets, read_token_shards, write_token_shards
 from landscore.llm.tokens import tokenizer_path
-from landscore.llm.window_dedup import remove_repeated_windows
-from landscore.llm.words import slices
+from landscore.llm.window_dedup import _places, remove_repeated_windows
+from landscore.llm.words import from_planes, slices
 from landscore.session import work_path
 
 A = " ".join(f"alpha{i}" for i in range(40))
@@ -53,6 +53,15 @@ def test_repeated_windows_match_plain_version(docs):
     assert Counter(got) == Counter(want)
 
 
+def test_places_of_a_common_passage_do_not_meet():
+    table = pa.table({"key_id": range(2000), "key_crc": [0] * 2000, "text": [" ".join("abcdef")] * 2000})
+    held = Counter()
+    for batch in _places(table, 5, 16):
+        for r in batch.to_pylist():
+            held[r["bucket"]] += int(from_planes(r["sizes"], np.uint32).sum())
+    assert sum(held.values()) == 4000 and max(held.values()) < 500
+
+
 @pytest.mark.parametrize("size", [8, 40])
 def test_repeated_bytes_match_plain_version(docs, size):
     data = [(i, (t or "").encode()) for i, t in TEXTS]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landscore.llm.benchmark_overlap import find_benchmark_passages, is_contaminated
@@ -11,7 +11,9 @@ from landscore.llm.chat_format import format_chats, read_loss, read_turns, recor
 from landscore.llm.corpus_scores import score_documents
 from landscore.llm.length_buckets import pack_by_length
 from landscore.llm.license_scan import find_licenses
+from landscore.llm.personal_data import KINDS, find_personal_data
 from landscore.llm.quality_outliers import judge_quality
+from landscore.llm.ranked_search import rank_documents
 from landscore.llm.similar_sets import similar_groups
 from landscore.llm.token_shards import read_token_shards, write_token_shards
 from landscore.llm.tokens import tokenizer_path
@@ -97,3 +99,22 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_groups(_documents(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text, by kind and then by place."""
+    by_kind = F.flatten(F.array(*[F.sort_array(F.filter(spans, lambda s: s["kind"] == kind)) for kind in KINDS]))
+    return F.array_join(F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: numbers of known forms, and all places, also those found by their context."""
+    found = find_personal_data(_documents(spark, root), keep=["doc_id"])
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("document.doc_id", *counts, F.sha2(_listed(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+                        _listed(F.concat("spans", "learned")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

@@ -110,6 +110,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
                              F.coalesce(F.col(item_text_col), F.lit("")).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
+    if blocks > 1:
+        # The passes are joined by document, and rows alike in what is kept may differ in their texts.
+        text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+        docs = docs.select(F.struct(*(keep or ["*"])).alias("document"), F.sha2(text.cast("binary"), 256).alias("digest"),
+                           text.alias("text"))
+        keep, text_col = ["document", "digest"], "text"
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
@@ -122,7 +128,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("hit_words")))).alias("hit_words"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
             .withColumn("copies", F.explode(F.sequence(F.lit(1), (F.col("copies") / blocks).cast("int"))))
-            .drop("copies"))
+            .withColumn("document", F.col("document.document")).drop("copies"))
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:

@@ -123,6 +123,26 @@ def test_benchmark_in_one_pass_or_several(docs, spark, monkeypatch):
     assert found[5]["n_words"] == 0 and found[1]["items"] == ["a"]
 
 
+def test_benchmark_passes_tell_documents_with_one_id_apart(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a b c d e"), (1, "v w x y z"), (1, "a b c d e")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "b c d"), ("j", "q r s")], "item_id string, text string")
+    monkeypatch.setattr(benchmark_overlap, "BLOCK_BYTES", 4)
+    got = find_benchmark_passages(docs, items, size=3, keep=["doc_id"]).collect()
+    assert sorted(r["hit_words"] for r in got) == [[], [1, 2, 3], [1, 2, 3]]
+
+
+def test_a_source_without_name_is_judged_like_a_named_one(spark):
+    # Made-up texts: a large source, and a small one of another kind.
+    rows = [(i, " ".join(f"w{(i * 7 + k * k) % 997}" for k in range(80))) for i in range(150)]
+    small = [(1000 + i, " ".join(f"$$${(i + k) % 91}%%%" for k in range(80))) for i in range(60)]
+    got = []
+    for source in (None, "large"):
+        docs = spark.createDataFrame([(*r, "en", source) for r in rows] + [(*r, "en", "small") for r in small],
+                                     "doc_id long, text string, lang string, source string")
+        got.append({r["document"]["doc_id"]: (r["kept"], round(r["distance"], 6)) for r in judge_quality(docs).collect()})
+    assert got[0] == got[1]
+
+
 def test_quality_rejects_odd_make_up(spark):
     rng = np.random.default_rng(1)
     words = ["the", "house", "near", "river", "stands", "old", "garden", "quiet", "green", "seven", "walks", "morning"]

@@ -18,6 +18,8 @@ from landscore.llm.tokens import word_tokenizer
 
 #: Full batches that one task forms from the sequences of a bucket.
 _BATCHES = 200
+#: Bucket lengths that are compared at a time.
+_COLUMNS = 256
 
 
 def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
@@ -27,11 +29,16 @@ def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[
     cost = np.concatenate([[0.0], np.full(n, np.inf)])
     choices = []
     for _ in range(min(buckets, n)):
-        # totals[i, j]: the first i lengths as before, those from i to j padded to length j.
-        totals = cost[:-1, None] + lengths[None, :] * (before[None, 1:] - before[:-1, None])
-        totals[np.tril_indices(n, -1)] = np.inf
-        choices.append(totals.argmin(0))
-        cost = np.concatenate([[np.inf], totals.min(0)])
+        choice, least = [], []
+        for at in range(0, n, _COLUMNS):
+            # totals[i, j]: the first i lengths as before, those from i to at + j padded to the longest of them.
+            padded = lengths[None, at: at + _COLUMNS]
+            totals = cost[:-1, None] + padded * (before[None, at + 1: at + 1 + _COLUMNS] - before[:-1, None])
+            totals[np.arange(n)[:, None] > np.arange(at, at + padded.shape[1])] = np.inf
+            choice.append(totals.argmin(0))
+            least.append(totals.min(0))
+        choices.append(np.concatenate(choice))
+        cost = np.concatenate([[np.inf], *least])
     chosen, j = [], n - 1
     for choice in reversed(choices):
         chosen.append(int(lengths[j]))
@@ -55,7 +62,7 @@ def pack_by_length(docs: DataFrame, vocabulary: str, max_tokens: int = 2048, bud
     packed each for itself; an empty table gives no rows.
     """
     def count(column: pa.Array) -> dict[str, pa.Array]:
-        tokenizer = word_tokenizer(vocabulary, remembered=300_000)
+        tokenizer = word_tokenizer(vocabulary)
         n = [len(ids) // tokenizer.dtype.itemsize + 1 for ids in tokenizer.encode_column(column)]
         return {"tokens": pa.array(n, pa.int64())}
 

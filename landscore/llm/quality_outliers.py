@@ -136,10 +136,12 @@ def _covariance_determinant(rows: DataFrame, share: float, steps: int) -> DataFr
     identity = F.array(*[F.lit(float(i == j)) for i in range(SIZE) for j in range(SIZE)])
     found = rows.groupBy("part").agg(F.array(*[F.percentile_approx(x, 0.5) for x in _X]).alias("centre"),
                                      identity.alias("inverse"))
+    # These tables have a row for each part. Once stored, Spark knows that and need not move the documents to join them.
+    found = stored(found, "medians")
     for _ in range(steps):
         near = rows.join(found, "part").select("part", *_X, _distance().alias("distance"))
         limit = near.groupBy("part").agg(F.percentile_approx("distance", share).alias("limit"))
-        moments = near.join(limit, "part").where("distance <= limit").groupBy("part").agg(F.array(
+        moments = near.join(stored(limit, "limits"), "part").where("distance <= limit").groupBy("part").agg(F.array(
             F.count("*").cast("double"), *[F.sum(x) for x in _X],
             *[F.sum(F.col(_X[i]) * F.col(_X[j])) for i, j in _PAIRS]).alias("moments"))
         found = stored(moments.select("part", estimate("moments").alias("e")).select("part", "e.*"), "spread")
@@ -173,9 +175,10 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None, lang_col: str
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
     sizes = counted.groupBy("part").agg(F.count_if(~failed).alias("count")).select(
-        F.col("part").alias("own"), F.when(F.col("count") >= least, F.to_json("part"))
+        F.col("part").alias("own_part"), F.when(F.col("count") >= least, F.to_json("part", {"ignoreNullFields": "false"}))
         .otherwise(F.to_json(F.struct("part.lang"))).alias("part"))
-    rows = counted.withColumnsRenamed({"part": "own"}).join(sizes, "own").drop("own")
+    rows = counted.withColumnsRenamed({"part": "own"})
+    rows = rows.join(stored(sizes, "parts"), rows["own"].eqNullSafe(F.col("own_part"))).drop("own", "own_part")
     rows = rows.withColumns(dict(zip(_X, _statistics())))
     found = _covariance_determinant(rows.where(~failed).select("part", *_X), share, steps)
     return (rows.join(found, "part", "left").withColumn("distance", F.sqrt(_distance())).withColumn("base_failed", failed)

@@ -27,6 +27,7 @@ from ..functions.geo import (EARTH_RADIUS_M, geometry_contains,
                              web_mercator_y)
 from ..functions.measures import code_bigint
 from ..operators.joins import stored_side
+from ..operators.neighbours import nearest_in_group
 from ..operators.scoring import is_finite
 from ..operators.tables import null_safe_join
 from ..session import checkpoint_root
@@ -318,6 +319,23 @@ def parcel_nearest_school(spark: SparkSession, root: str) -> DataFrame:
                     "school_code", "distance_m")
 
 
+def parcel_comparables(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each Michigan parcel's value per living square foot against that of the nearest
+    parcels with the same property code. A ratio far from 1 marks a value worth a second look."""
+    value, size = F.col("total_value_calculated"), F.col("size_living")
+    homes = mi_parcel_points(spark, root).where((value > 0) & (size > 0)).select(
+        F.col("clip").alias("id"), F.col("property_indicator_code").alias("grp"),
+        F.col("block_level_latitude").alias("lat"), F.col("block_level_longitude").alias("lon"),
+        (value / size).alias("val"))
+    rates = F.sort_array(F.transform("neighbours", lambda n: n["val"]))
+    n = F.size("neighbours")
+    middle = (F.get(rates, F.floor((n - 1) / 2).cast("int")) + F.get(rates, F.floor(n / 2).cast("int"))) / 2
+    return nearest_in_group(stored_side(homes), k).select(
+        F.col("id").alias("clip"), n.alias("comparables"),
+        F.get("neighbours", n - 1)["distance_m"].alias("farthest_m"), middle.alias("median_rate"),
+        (F.col("val") / middle).alias("value_ratio"))
+
+
 # --------------------------------------------------------- radius search
 
 def within_radius(left: DataFrame, right: DataFrame, radius_m: float,

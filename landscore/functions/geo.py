@@ -63,6 +63,13 @@ def ring_length(ring: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
+def ring_without_repeats(ring: Column) -> Column:
+    """The ring's vertices, each run of equal ones once, also across its ends."""
+    before = F.concat(F.slice(ring, -1, 1), F.slice(ring, 1, F.greatest(F.size(ring) - 1, F.lit(0))))
+    marked = F.zip_with(ring, before, lambda a, b: F.when(a != b, a))
+    return F.when(F.size(ring) > 0, F.array_compact(marked)).otherwise(ring)
+
+
 def ring_closed(ring: Column) -> Column:
     return (F.size(ring) > 0) & (F.get(ring, 0) == F.element_at(ring, -1))
 
@@ -87,26 +94,37 @@ def geometry_vertices(geom: Column) -> Column:
 
 # ------------------------------------------------------ point in polygon
 
-def ring_contains(ring: Column, px: Column, py: Column, boundary: bool) -> Column:
-    """Even-odd containment of (px, py); ``boundary`` decides whether a point
-    on a segment counts. One pass over the segments gives both the number of
-    crossings of a ray towards +x and whether the point lies on a segment."""
-    def edge(a, b):
-        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
-        # The division only runs for edges that straddle the ray's line.
-        crosses = F.when((ay > py) != (by > py),
-                         px < ax + (py - ay) * (bx - ax) / (by - ay)).otherwise(F.lit(False))
-        cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
-        on = ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
-              & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
-        return F.struct(crosses.alias("c"), on.alias("o"))
+def _meets(ax: Column, ay: Column, bx: Column, by: Column, px: Column, py: Column) -> Column:
+    """Whether a ray from (px, py) towards +x crosses a segment (``c``), and whether the point is on it (``o``)."""
+    # The division only runs for segments that straddle the ray's line.
+    crosses = F.when((ay > py) != (by > py),
+                     px < ax + (py - ay) * (bx - ax) / (by - ay)).otherwise(F.lit(False))
+    cross = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    on = ((cross == 0) & (px >= F.least(ax, bx)) & (px <= F.greatest(ax, bx))
+          & (py >= F.least(ay, by)) & (py <= F.greatest(ay, by)))
+    return F.struct(crosses.alias("c"), on.alias("o"))
+
+
+def _contained(met: Column, boundary: bool) -> Column:
+    """Even-odd rule over all segments of a ring, in one pass."""
     acc0 = F.struct(F.lit(False).alias("inside"), F.lit(False).alias("on"))
-    r = F.aggregate(_edges(ring, edge), acc0, lambda acc, e: F.struct(
+    r = F.aggregate(met, acc0, lambda acc, e: F.struct(
         (acc["inside"] != F.coalesce(e["c"], F.lit(False))).alias("inside"),
         (acc["on"] | e["o"]).alias("on")))
     return (r["inside"] | r["on"]) if boundary else (r["inside"] & ~r["on"])
 
 
+def ring_contains(ring: Column, px: Column, py: Column, boundary: bool) -> Column:
+    """Even-odd containment of (px, py); ``boundary`` decides whether a point
+    on a segment counts."""
+    return _contained(_edges(ring, lambda a, b: _meets(a["x"], a["y"], b["x"], b["y"], px, py)), boundary)
+
+
+def segments_contain(segments: Column, px: Column, py: Column, boundary: bool) -> Column:
+    """Like :func:`ring_contains`, for an array of segments (ax, ay, bx, by)."""
+    return _contained(F.transform(segments, lambda s: _meets(s["ax"], s["ay"], s["bx"], s["by"], px, py)), boundary)
+
+
 def geometry_contains(geom: Column, px: Column, py: Column) -> Column:
     """True when the point is inside or on the shell of some polygon and not
     strictly inside any of that polygon's holes."""

@@ -18,6 +18,7 @@ from ..functions.geo import (ObliqueMercator, geometry_area, geometry_length,
                              geometry_vertices, reproject_geometry,
                              ring_closed, ring_signed_area)
 from ..functions.measures import code_bigint
+from ..operators.border_lines import simplify_borders
 from ..session import checkpoint_root
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
@@ -78,6 +79,12 @@ def district_boundaries(spark: SparkSession, root: str,
     return b
 
 
+def district_borders_simplified(spark: SparkSession, root: str, tolerance_m: float = 100.0) -> DataFrame:
+    """District polygons for web maps, in source metres, with far fewer vertices and no gaps between neighbours."""
+    shapes = read_shapes(spark, root).select("objectid", code_bigint(F.col("dcode")).alias("district_code"), "geometry")
+    return simplify_borders(shapes, "objectid", tolerance_m)
+
+
 def district_bbox(spark: SparkSession, root: str) -> DataFrame:
     """Longitude/latitude extent of every district with a geometry."""
     b = boundaries_from_shapes(read_shapes(spark, root)).where(F.col("geometry").isNotNull())

@@ -1,11 +1,9 @@
 """Spatial joins between parcels, schools and districts.
 
-Point in polygon uses a cell index: each district polygon is listed under
-the grid cells its bounding box touches, points look up their own cell, and
-only those candidate pairs run the exact ring test. The index and the
-district geometries are small tables (they grow with the number of
-districts, not with parcels); they are stored first, so that Spark knows their
-size when it picks the join.
+Point in polygon uses a cell cover: points look up their own cell, and only
+those in a cell on a district's border are tested, against the edges nearby.
+The cover is a small table (it grows with the number of districts, not with
+parcels); it is stored first, so that Spark knows its size when it picks the join.
 
 Nearest school is exact: schools are listed under the cells around them and
 each parcel first looks at nearby cells. A candidate counts only when it is
@@ -22,12 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.geo import (EARTH_RADIUS_M, geometry_contains,
-                             geometry_vertices, haversine_m, web_mercator_x,
-                             web_mercator_y)
+from ..functions.geo import EARTH_RADIUS_M, haversine_m, web_mercator_x, web_mercator_y
 from ..functions.measures import code_bigint
 from ..operators.joins import stored_side
 from ..operators.neighbours import nearest_in_group
+from ..operators.polygon_cover import cell_of, covered, polygon_cover
 from ..operators.scoring import is_finite
 from ..operators.tables import null_safe_join
 from ..session import checkpoint_root
@@ -49,45 +46,18 @@ def _cell(v: Column, cell: float) -> Column:
 
 # ------------------------------------------------------ point in polygon
 
-def polygon_cells(boundaries: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """(cx, cy, objectid, district_code) for every cell a district's bounding
-    box touches."""
-    b = boundaries.where(F.col("geometry").isNotNull())
-    v = geometry_vertices(F.col("geometry"))
-    xs, ys = F.transform(v, lambda p: p["x"]), F.transform(v, lambda p: p["y"])
-    box = b.select("objectid", "district_code",
-                   _cell(F.array_min(xs), cell).alias("x0"), _cell(F.array_max(xs), cell).alias("x1"),
-                   _cell(F.array_min(ys), cell).alias("y0"), _cell(F.array_max(ys), cell).alias("y1"))
-    return (box.withColumn("cx", F.explode(F.sequence("x0", "x1")))
-            .withColumn("cy", F.explode(F.sequence("y0", "y1")))
-            .select("cx", "cy", "objectid", "district_code"))
-
-
-def points_in_polygons(points: DataFrame, boundaries: DataFrame, lon: str, lat: str,
-                       cell: float = CELL_DEG) -> DataFrame:
+def points_in_polygons(points: DataFrame, boundaries: DataFrame, lon: str, lat: str) -> DataFrame:
     """Pairs of point rows and the district polygons containing them.
 
     Adds ``objectid`` (district row) and ``district_code``; points in no
     district are absent.
     """
-    cells = stored_side(polygon_cells(boundaries, cell))
-    v = geometry_vertices(F.col("geometry"))
-    xs, ys = F.transform(v, lambda p: p["x"]), F.transform(v, lambda p: p["y"])
-    geoms = stored_side(boundaries.where(F.col("geometry").isNotNull()).select(
-        F.col("objectid").alias("_oid"), F.col("geometry").alias("_g"),
-        F.array_min(xs).alias("_x0"), F.array_max(xs).alias("_x1"),
-        F.array_min(ys).alias("_y0"), F.array_max(ys).alias("_y1")))
+    cover = polygon_cover(boundaries.withColumn("_district", F.struct("objectid", "district_code")), "_district")
     p = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()) \
-        .withColumn("cx", _cell(F.col(lon), cell)).withColumn("cy", _cell(F.col(lat), cell))
-    cand = p.join(cells, ["cx", "cy"]).drop("cx", "cy")
-    with_geom = cand.join(geoms, cand.objectid == geoms._oid)
-    # The exact bounding box is a cheap first test; the ring test runs only
-    # for points inside it.
-    in_box = F.col(lon).between(F.col("_x0"), F.col("_x1")) \
-        & F.col(lat).between(F.col("_y0"), F.col("_y1"))
-    return (with_geom.where(in_box)
-            .where(geometry_contains(F.col("_g"), F.col(lon), F.col(lat)))
-            .drop("_oid", "_g", "_x0", "_x1", "_y0", "_y1"))
+        .withColumn("cx", cell_of(F.col(lon))).withColumn("cy", cell_of(F.col(lat)))
+    return (p.join(stored_side(cover), ["cx", "cy"])
+            .where(covered(F.col("near"), F.col(lon), F.col(lat)))
+            .select(*points.columns, "_district.*"))
 
 
 def mi_parcel_points(spark: SparkSession, root: str, state: str = "MI") -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from landscore.plans import locations as lc
-from landscore.sources.tile_fetch import fetch_tiles
+from landscore.sources.tile_fetch import fetch_tiles, is_complete
 
 
 class FakeService:
@@ -54,3 +54,31 @@ def test_fetch_errors_become_rows(spark):
     rows = fetch_tiles(urls, run_id=1, fetch=broken, retries=1, backoff_s=0).collect()
     assert [r.http_status for r in rows] == [599, 599]
     assert rows[0].body.startswith("TimeoutError")
+
+
+def test_later_reads_do_not_ask_again(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def fetch(url):
+        asked.add(1)
+        # Made up: the first reply to each request is cut off.
+        return 200, '{"features": []}' if asked_before(url) else '{"features": [], "exceededTransferLimit": true}'
+
+    seen = []
+
+    def asked_before(url):
+        seen.append(url)
+        return seen.count(url) > 1
+
+    urls = lc.tile_request_urls_for(lc.tile_grid_for(spark.range(1).selectExpr("3 as grid_n")))
+    got = fetch_tiles(urls, run_id=1, fetch=fetch, backoff_s=0)
+    assert got.count() == 18 and got.where("url is not null").count() == 18
+    assert asked.value == 18
+    assert lc.classify_responses(got).where("complete").count() == 9
+
+
+def test_completeness():
+    assert is_complete(200, '{"features": []}')
+    for status, body in ((502, '{"features": []}'), (200, '{"features": ['), (200, '{"error": {}, "features": []}'), (200, "[]"),
+                         (200, '{"features": [], "exceededTransferLimit": true}'), (200, ""), (200, None)):
+        assert not is_complete(status, body)

@@ -25,7 +25,7 @@ ORDER = 4
 #: Never occurs in UTF-8; stands before a text, and once behind it.
 EDGE = 255
 #: Contexts in the trie. A node takes 1.5 KB in each task.
-NODES = 16384
+NODES = 32768
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 

@@ -19,7 +19,7 @@ from landscore.llm.keys import KEYS, keyed, original_id, stored
 from landscore.llm.words import U64, gathered, hash_words, slices, split_words
 
 #: A word is common if it makes up this share of all tokens or more; there are at most as many as one by it.
-COMMON = 1 / 50_000
+COMMON = 1 / 1_000_000
 SMOOTHING = 0.1
 #: A gram is four bytes of context and one more.
 GRAM_BITS = 40

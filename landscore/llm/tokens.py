@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import threading
+import time
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -14,8 +15,10 @@ from tokenizers import Tokenizer
 
 from landscore.llm.words import ALNUM, PLAIN, Texts, slices
 
-#: Words whose ids a task remembers.
+#: Words whose ids a process remembers; each takes some 200 bytes.
 REMEMBERED = 1_000_000
+#: A tokenizer is dropped when it was not used for so long.
+IDLE_SECONDS = 4
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -45,8 +48,8 @@ class WordTokenizer:
     Ids come as bytes: little-endian numbers of ``dtype``, one after the other.
     """
 
-    def __init__(self, path: str, remembered: int) -> None:
-        self.remembered = remembered
+    def __init__(self, path: str) -> None:
+        self.used = time.monotonic()
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
@@ -61,7 +64,7 @@ class WordTokenizer:
         got = list(map(self.known.get, words))
         if None in got:
             new = list({words[i] for i, ids in enumerate(got) if ids is None})
-            if len(self.known) + len(new) > self.remembered:
+            if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
             found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             more = {w: self._bytes(e.ids) for w, e in zip(new, found)}
@@ -72,6 +75,7 @@ class WordTokenizer:
     def encode_column(self, column: pa.Array) -> Iterator[bytes]:
         """The ids of each text of a column, about a megabyte of text at a time."""
         for texts in slices(column):
+            self.used = time.monotonic()
             parted = _part_marks(texts)
             words = [parted.bytes_of(i).lower().split() for i in range(len(texts))]
             ids, at = self._ids(list(chain.from_iterable(words))), 0
@@ -81,8 +85,25 @@ class WordTokenizer:
                 at += len(own)
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str, remembered: int = REMEMBERED) -> WordTokenizer:
-    """The tokenizer of a file, loaded once in each process. A remembered word takes some 150 bytes."""
+_loaded: dict[str, WordTokenizer] = {}
+
+
+def _forget_unused() -> None:
+    """Spark keeps worker processes for later tasks, which may need their memory for something else."""
+    while _loaded:
+        time.sleep(2)
+        for path, tokenizer in list(_loaded.items()):
+            if time.monotonic() - tokenizer.used > IDLE_SECONDS:
+                del _loaded[path]
+
+
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, loaded once in each process that goes on using it."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(path, remembered)
+    if path not in _loaded:
+        idle = not _loaded
+        _loaded[path] = tokenizer = WordTokenizer(path)
+        if idle:
+            threading.Thread(target=_forget_unused, daemon=True).start()
+        return tokenizer
+    return _loaded[path]

@@ -18,7 +18,7 @@ from landscore.llm.words import ALNUM, PLAIN, Texts, slices
 #: Words whose ids a process remembers; each takes some 200 bytes.
 REMEMBERED = 1_000_000
 #: A tokenizer is dropped when it was not used for so long.
-IDLE_SECONDS = 4
+IDLE_SECONDS = 30
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 

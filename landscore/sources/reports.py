@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from ..operators.tables import union_by_name
+from .delimited import files_by_header
 from .tables import read_table
 
 
@@ -67,13 +69,20 @@ def read_report_csv(spark: SparkSession, paths, name: str,
                     columns: dict[str, str] | None = None) -> DataFrame:
     """Report CSV files with a header, every cell read as text.
 
-    ``columns`` maps the file's header names to the declared names; by
-    default the header must already use them. ``source_file`` is the file
+    Columns are found by name in each file, in whatever order. ``columns``
+    maps header names to the declared names; by default the header must
+    already use them. ``source_file`` is the file
     name and ``line_no`` the record number plus one (the header is line 1),
     which equals the CSV line number when no quoted cell spans lines.
     Numbering follows file order however the file is split, and no file is
     gathered into one task.
     """
+    groups = files_by_header(spark, paths) or [paths]
+    return union_by_name(*[_read_alike(spark, group, name, columns) for group in groups])
+
+
+def _read_alike(spark: SparkSession, paths, name: str, columns: dict[str, str] | None) -> DataFrame:
+    """Report CSV files that have one header."""
     schema = REPORT_SCHEMAS[name]
     data_cols = [f.name for f in schema.fields if f.name not in ("source_file", "line_no")]
     raw = (

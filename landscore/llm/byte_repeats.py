@@ -1,16 +1,17 @@
 """Removes byte strings that occur more than once, by a depth-limited radix sort of suffixes.
 
 Only the first ``size`` bytes of a suffix matter: suffixes that agree so far
-are exactly the repeated strings. They are sorted into groups by a few passes
-of digits, and a suffix that is alone in its group leaves the sort.
-
-The first digit is a string of half the size that every task picks from a
-suffix's first ``size`` bytes by the same rule, the one of least hash. So
-neighbouring suffixes share the digit, and travel as one row that names a run
-of starts. Later passes take the groups that are left, cut their runs to fewer
-starts, and compare nearly all, then all of the ``size`` bytes. Runs whose
-whole texts agree are settled at once, however many documents hold them.
-Strings are compared by 64-bit hashes.
+are exactly the repeated strings. Each pass splits the buckets of the one
+before by a next digit, which holds bytes not compared so far. A suffix alone
+in its bucket leaves the sort. Buckets need no order among each other.
+
+The first digit is the most telling one: of all strings of half the size in a
+suffix's first ``size`` bytes, that of least hash. So neighbouring suffixes
+share the digit, and travel as one row that names a run of starts. The next
+digits go outwards from there, to both sides: first the bytes that up to 16
+neighbouring starts have in common, then what is left for each of them. Runs
+whose whole texts agree are settled at once, however many documents hold them.
+Digits are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landscore.llm.keys import KEYS, attach, keyed, stored
+from landscore.llm.keys import KEYS, attach, join_spread, keyed, stored
 from landscore.llm.words import SLICE_BYTES, U64, ByteHashes, Texts, mix, slices
 
 #: Starts that the rows of the second and third pass stand for, at most.
 WIDTHS = (16, 1)
-_RUNS = "key_id long, key_crc long, start int, n int, lead int, digit long, whole long"
+_RUNS = "key_id long, key_crc long, start int, n int, lead int, bucket long, whole long"
 _PLACE = U64((1 << 21) - 1)
 
 
@@ -71,31 +72,41 @@ def _runs(texts: Texts, size: int) -> dict[str, np.ndarray] | None:
     row = np.searchsorted(texts.bounds, start, "right") - 1
     whole = hashes.of(start, start + n + size - 1)
     return {"row": row + texts.first, "start": start - texts.bounds[row], "n": n, "lead": place - start,
-            "digit": digits[place], "whole": mix(whole + (place - start).astype(U64))}
+            "bucket": digits[place], "whole": mix(whole + (place - start).astype(U64))}
 
 
-def _cut_runs(pieces: list[np.ndarray], n: np.ndarray, lead: np.ndarray, size: int, width: int) -> dict[str, np.ndarray]:
-    """The runs of ``pieces`` cut at every ``width`` starts, as counted back from the place of their first digit."""
+def _cut_runs(pieces: list[np.ndarray], bucket: np.ndarray, n: np.ndarray, lead: np.ndarray, size: int,
+              before: int, width: int) -> dict[str, np.ndarray]:
+    """The runs of ``pieces`` cut at every ``width`` starts, as counted back from the place of their first digit.
+
+    Their buckets are split by the bytes that the starts of a cut share, and those of ``before`` starts did not.
+    """
     base = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])[:-1]
     hashes = ByteHashes(np.concatenate(pieces))
     top, low = lead // width, (lead - n + 1) // width
     count = top - low + 1
     piece = np.repeat(np.arange(len(n)), count)
     block = top[piece] - (np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count))
-    near = lead[piece] - block * width
-    first, last = np.maximum(0, near - width + 1), np.minimum(n[piece] - 1, near)
-    base = base[piece]
-    # The bytes that all of the block's strings share, also of those outside this run.
-    shared = hashes.of(base + near, base + near - width + 1 + size)
+    bucket, lead, n, base = bucket[piece], lead[piece], n[piece], base[piece]
+
+    def compared(back: np.ndarray, starts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds of what ``starts`` neighbours share that begin at most ``back`` before the first digit."""
+        return lead - back, np.maximum(lead + size // 2, lead - back - starts + 1 + size)
+
+    near, end = compared(block * width, width)
+    old_near, old_end = compared(block * width // before * before, before) if before else (lead, lead + size // 2)
+    for digit in (block.astype(U64), hashes.of(base + near, base + old_near), hashes.of(base + old_end, base + end)):
+        bucket = mix(bucket + digit)
+    first, last = np.maximum(0, near - width + 1), np.minimum(n - 1, near)
     whole = hashes.of(base + first, base + last + size)
-    return {"piece": piece, "start": first, "n": last - first + 1, "lead": lead[piece] - first,
-            "digit": mix(shared + block.astype(U64)), "whole": mix(whole + (lead[piece] - first).astype(U64))}
+    return {"piece": piece, "start": first, "n": last - first + 1, "lead": lead - first,
+            "bucket": bucket, "whole": mix(whole + (lead - first).astype(U64))}
 
 
 def _batch(keys: pa.RecordBatch, row: np.ndarray, found: dict[str, np.ndarray], start: np.ndarray) -> pa.RecordBatch:
     columns = {k: keys[k].take(pa.array(row)) for k in KEYS} | {"start": pa.array(start.astype(np.int32))}
     columns |= {k: pa.array(found[k].astype(np.int32)) for k in ("n", "lead")}
-    return pa.record_batch(columns | {k: pa.array(found[k].view(np.int64)) for k in ("digit", "whole")})
+    return pa.record_batch(columns | {k: pa.array(found[k].view(np.int64)) for k in ("bucket", "whole")})
 
 
 def _first_pass(source: DataFrame, size: int) -> DataFrame:
@@ -110,9 +121,9 @@ def _first_pass(source: DataFrame, size: int) -> DataFrame:
     return source.select(*KEYS, "text").where(F.octet_length("text") >= size).mapInArrow(runs, _RUNS)
 
 
-def _next_pass(source: DataFrame, left: DataFrame, size: int, width: int) -> DataFrame:
-    """The runs that are ``left``, cut to at most ``width`` starts, with digits of more bytes."""
-    lists = left.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "n", "lead")).alias("runs"))
+def _next_pass(source: DataFrame, left: DataFrame, size: int, before: int, width: int) -> DataFrame:
+    """The runs that are ``left``, cut to at most ``width`` starts, in buckets split by the next digit."""
+    lists = left.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "n", "lead", "bucket")).alias("runs"))
     found = attach(source, stored(lists, "open-runs"), ["runs"]).where("runs is not null")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,13 +131,14 @@ def _next_pass(source: DataFrame, left: DataFrame, size: int, width: int) -> Dat
             counts = np.diff(batch["runs"].offsets.to_numpy())
             rows = np.repeat(np.arange(batch.num_rows), counts)
             start, n, lead = (batch["runs"].flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
+            bucket = batch["runs"].flatten().field(3).to_numpy().view(U64)
             text = [np.frombuffer(t.as_buffer(), np.uint8) for t in batch["text"]]
             step = max(1, SLICE_BYTES // (2 * size))
             for at in range(0, len(rows), step):
                 some = slice(at, at + step)
                 pieces = [text[r][s: s + k + size - 1]
                           for r, s, k in zip(rows[some].tolist(), start[some].tolist(), n[some].tolist())]
-                found = _cut_runs(pieces, n[some], lead[some], size, width)
+                found = _cut_runs(pieces, bucket[some], n[some], lead[some], size, before, width)
                 piece = found["piece"] + at
                 yield _batch(batch, rows[piece], found, start[piece] + found["start"])
 
@@ -134,18 +146,18 @@ def _next_pass(source: DataFrame, left: DataFrame, size: int, width: int) -> Dat
 
 
 def _sorted_out(runs: DataFrame, keep_first: bool, name: str) -> tuple[DataFrame, DataFrame]:
-    """Runs found to be repeated, and those that need another pass: one of each text in a group of several."""
-    shared = runs.groupBy("digit").count().where("count > 1").select("digit")
-    runs = stored(runs.join(shared, "digit", "left_semi"), f"{name}-groups")
-    texts = stored(runs.groupBy("digit", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*KEYS, "start")).alias("first")), f"{name}-texts")
-    groups = texts.groupBy("digit").count().where("count > 1").select("digit")
-    repeated = runs.join(texts.where("copies > 1"), ["digit", "whole"])
+    """Runs found to be repeated, and those that need another pass: one of each text in a bucket of several."""
+    runs = stored(runs, f"{name}-runs")
+    shared = stored(runs.groupBy("bucket").count().where("count > 1"), f"{name}-buckets")
+    runs = stored(join_spread(runs, shared, ["bucket"]).drop("count"), f"{name}-shared")
+    texts = stored(runs.groupBy("bucket", "whole").agg(
+        F.count("*").alias("count"), F.min(F.struct(*KEYS, "start", "n", "lead")).alias("first")), f"{name}-texts")
+    repeated = join_spread(runs, texts.where("count > 1"), ["bucket", "whole"])
     if keep_first:
-        repeated = repeated.where(F.struct(*KEYS, "start") != F.col("first"))
-    left = (runs.join(texts.join(groups, "digit", "left_semi"), ["digit", "whole"])
-            .where(F.struct(*KEYS, "start") == F.col("first")))
-    return repeated.select(*KEYS, "start", "n"), left.select(*KEYS, "start", "n", "lead")
+        repeated = repeated.where(F.struct(*KEYS, "start") != F.struct(*[f"first.{k}" for k in (*KEYS, "start")]))
+    several = stored(texts.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), f"{name}-several")
+    left = join_spread(texts, several, ["bucket"], "texts").select("first.*", "bucket")
+    return repeated.select(*KEYS, "start", "n"), left
 
 
 def repeated_strings(source: DataFrame, size: int, keep_first: bool = False) -> DataFrame:
@@ -154,12 +166,13 @@ def repeated_strings(source: DataFrame, size: int, keep_first: bool = False) ->
     A span names the first start and the number of starts. With
     ``keep_first``, the first place of each string is not among them.
     """
-    found, runs = [], _first_pass(source, size)
+    found, runs, before = [], _first_pass(source, size), 0
     for turn, width in enumerate((*WIDTHS, 0)):
         repeated, left = _sorted_out(runs, keep_first, f"pass-{turn}")
         found.append(repeated)
         if width:
-            runs = _next_pass(source, left, size, min(width, size))
+            runs = _next_pass(source, left, size, before, width)
+            before = width
     return (reduce(DataFrame.unionAll, found).groupBy(*KEYS)
             .agg(F.collect_list(F.struct("start", "n")).alias("spans")))
 

@@ -12,6 +12,8 @@ NO_ID = -(1 << 63)
 KEYS = ["key_id", "key_crc"]
 #: Words of 64 bits in the fixed-size filter of ``mark_touched``.
 _FILTER_WORDS = 1 << 17
+#: A key is frequent if it has more than one in so many rows; so fewer keys than this are.
+_SHARES = 1000
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
@@ -35,6 +37,19 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, found: DataFrame, on: list[str], count: str = "count") -> DataFrame:
+    """``rows`` that have a match in ``found``, with its columns; rows of a frequent key stay where they are.
+
+    ``found`` has one row for each ``on``, and in ``count`` the number of
+    ``rows`` it matches. The frequent keys, fewer than a thousand, are broadcast.
+    """
+    total = found.agg(F.sum(count)).first()[0] or 0
+    frequent = F.col(count) * _SHARES > total
+    often = found.where(frequent)
+    rest = rows.join(F.broadcast(often.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(often), on).unionAll(rest.join(found.where(~frequent), on))
+
+
 def _slot(rows: DataFrame) -> Column:
     return F.xxhash64(*[rows[k] for k in KEYS])
 

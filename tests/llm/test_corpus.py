@@ -75,6 +75,22 @@ def test_repeated_bytes_match_plain_version(docs, size):
     assert Counter(tuple(map(lambda v: bytes(v) if isinstance(v, bytearray) else v, r)) for r in got.collect()) == Counter(want)
 
 
+def test_repeated_strings_in_random_texts_of_few_letters(spark):
+    rng, size = np.random.default_rng(5), 40
+    pool = ["".join(rng.choice(list("ab"), 90)) for _ in range(4)]
+    # Made-up texts: cuts of the same passages, with other letters between.
+    texts = ["".join(rng.choice(list("ab"), 7).tolist() + [p[rng.integers(20):rng.integers(50, 90)] for p in rng.permutation(pool)[:2]])
+             for _ in range(60)] + ["a" * 200, "ab" * 70, "ab" * 30]
+    count = Counter(t[s:s + size] for t in texts for s in range(len(t) - size + 1))
+    want = {}
+    for i, t in enumerate(texts):
+        gone = {p for s in range(len(t) - size + 1) if count[t[s:s + size]] > 1 for p in range(s, s + size)}
+        want[i] = "".join(c for p, c in enumerate(t) if p not in gone)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = remove_repeated_strings(rows, size).select("document.doc_id", F.col("kept").cast("string"))
+    assert dict(map(tuple, got.collect())) == want
+
+
 def test_first_place_of_a_repeated_string_can_stay(spark):
     rows = spark.createDataFrame([(1, "é" * 50 + "a"), (2, "b" + "é" * 50)], "doc_id long, text string")
     got = {r["document"]["doc_id"]: bytes(r["kept"]).decode() for r in

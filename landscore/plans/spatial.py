@@ -327,11 +327,14 @@ def within_radius(left: DataFrame, right: DataFrame, radius_m: float,
     r = right.select(
         "*",
         F.explode(F.sequence(_cell(rlat - dlat_deg, cell), _cell(rlat + dlat_deg, cell))).alias("cy"))
-    r = r.withColumn("cx", F.explode(F.sequence(_cell(F.col("lon") - dlon_deg, cell),
-                                                _cell(F.col("lon") + dlon_deg, cell))))
-    r = r.select("cx", "cy", "rid", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"),
+    # Cells are numbered round the globe, so that the date line is no border.
+    around = F.lit(math.ceil(360 / cell - 1e-9))
+    west = _cell(F.col("lon") - dlon_deg, cell)
+    r = r.withColumn("cx", F.explode(F.sequence(
+        west, F.least(_cell(F.col("lon") + dlon_deg, cell), west + around - 1))))
+    r = r.select(F.pmod("cx", around).alias("cx"), "cy", "rid", F.col("lat").alias("rlat"), F.col("lon").alias("rlon"),
                  *[c for c in right.columns if c not in ("rid", "lat", "lon")])
-    lft = left.withColumn("cx", _cell(F.col("lon"), cell)).withColumn("cy", _cell(F.col("lat"), cell))
+    lft = left.withColumn("cx", F.pmod(_cell(F.col("lon"), cell), around)).withColumn("cy", _cell(F.col("lat"), cell))
     pairs = lft.join(stored_side(r), ["cx", "cy"]).withColumn(
         "distance_m", haversine_m(F.col("lat"), F.col("lon"), F.col("rlat"), F.col("rlon")))
     return pairs.where(F.col("distance_m") <= radius_m).drop("cx", "cy")

@@ -8,12 +8,12 @@ does not depend on how the files are split into tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from ..operators.tables import union_by_name
-from .delimited import files_by_header
+from ..operators.joins import stored_side
+from .quoted_csv import csv_cells, csv_records
 from .tables import read_table
 
 
@@ -71,51 +71,21 @@ def read_report_csv(spark: SparkSession, paths, name: str,
 
     Columns are found by name in each file, in whatever order. ``columns``
     maps header names to the declared names; by default the header must
-    already use them. ``source_file`` is the file
-    name and ``line_no`` the record number plus one (the header is line 1),
-    which equals the CSV line number when no quoted cell spans lines.
-    Numbering follows file order however the file is split, and no file is
-    gathered into one task.
+    already use them. ``source_file`` is the file name and ``line_no`` the
+    record number (the header is 1), which equals the CSV line number when no
+    quoted cell spans lines. Quoted cells may hold line breaks; still, no
+    file is gathered into one task.
     """
-    groups = files_by_header(spark, paths) or [paths]
-    return union_by_name(*[_read_alike(spark, group, name, columns) for group in groups])
-
-
-def _read_alike(spark: SparkSession, paths, name: str, columns: dict[str, str] | None) -> DataFrame:
-    """Report CSV files that have one header."""
-    schema = REPORT_SCHEMAS[name]
-    data_cols = [f.name for f in schema.fields if f.name not in ("source_file", "line_no")]
-    raw = (
-        spark.read.option("header", True).option("escape", '"')
-        .option("inferSchema", False).option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(paths)
-    )
-    if columns:
-        raw = raw.withColumnsRenamed(columns)
-    for c in data_cols:
-        if c not in raw.columns:
-            raw = raw.withColumn(c, F.lit(None).cast("string"))
-    with_file = raw.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("source_file"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        *[F.col(f"`{c}`").cast("string").alias(c) for c in data_cols],
-    )
-    # Rows of one split are read in order by one task, so their ids are
-    # consecutive. Per split: first id and row count (a table as small as the
-    # number of splits); a row's line is the rows of earlier splits of its file
-    # plus its position in the split, plus the header line.
-    splits = with_file.groupBy("_path", "_start").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("_path").orderBy("_start") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = with_file.join(F.broadcast(splits.select("_path", "_start", "_first", "_offset")),
-                              ["_path", "_start"])
-    return numbered.select(
-        "source_file",
-        (F.col("_offset") + F.col("_id") - F.col("_first") + 2).cast("bigint").alias("line_no"),
-        *data_cols,
-    )
+    named = {declared: header for header, declared in (columns or {}).items()}
+    wanted = [f.name for f in REPORT_SCHEMAS[name].fields if f.name not in ("source_file", "line_no")]
+    records = csv_records(spark, paths)
+    header = F.regexp_replace("record", "^\ufeff", "")
+    headers = stored_side(records.where("record_no = 1").select("path", header.alias("header")))
+    # No header has more cells than commas and one.
+    width = (headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","), F.lit(""))))).first()[0] or 0) + 1
+    names = csv_cells(F.col("header"), width)
+    places = headers.select("path", *[F.array_position(names, named.get(c, c)).cast("int").alias(f"at_{c}") for c in wanted])
+    cells = records.where("record_no > 1").withColumn("cells", csv_cells(F.col("record"), width))
+    return cells.join(stored_side(places), "path").select(
+        F.element_at(F.split("path", "/"), -1).alias("source_file"), F.col("record_no").alias("line_no"),
+        *[F.get("cells", F.col(f"at_{c}") - 1).alias(c) for c in wanted])

@@ -5,8 +5,7 @@ District shapes come in the state's oblique Mercator projection (metres).
 Reprojection is a nested ``transform`` over polygons, rings and vertices, so
 it runs per row on the executors without a geometry library. Adjacency is a
 self-join on exact shared vertex positions after de-duplicating vertices per
-district; connected components are found by iterative minimum-label
-propagation, cutting the lineage with reliable checkpoints.
+district; the regions are its connected components.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from ..functions.geo import (ObliqueMercator, geometry_area, geometry_length,
                              ring_closed, ring_signed_area)
 from ..functions.measures import code_bigint
 from ..operators.border_lines import simplify_borders
-from ..session import checkpoint_root
+from ..operators.components import connected_components
 from ..sources.sinks import write_table
 from ..sources.tables import read_table
 
@@ -165,39 +164,6 @@ def district_adjacency(spark: SparkSession, root: str) -> DataFrame:
     return adjacency(read_shapes(spark, root))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Smallest reachable node per node, by minimum-label propagation with
-    pointer jumping.
-
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``
-    (undirected). Each round every node takes the smallest label among its
-    own and its neighbours', then the label of that label (pointer jumping),
-    which shortens chains quickly. Labels always name a node of the same
-    component, so at the fixed point every component carries its smallest
-    node. Labels are checkpointed each round so the plan stays short and a
-    lost executor recomputes one round only.
-    """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_iterations):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src") \
-            .select(F.col("dst").alias("node"), "label")
-        hop = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = hop.join(hop.select(F.col("node").alias("label"), F.col("label").alias("up")),
-                          "label", "left") \
-            .select("node", F.least(F.col("label"), F.coalesce("up", "label")).alias("label"))
-        new = jumped.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
-
-
 def district_adjacency_components(spark: SparkSession, root: str) -> DataFrame:
     """Contiguous regions: connected components of the adjacency graph."""
     shapes = read_shapes(spark, root)

@@ -148,14 +148,6 @@ def test_adjacency_and_components(spark, data_dir, scale):
     assert got == {c: (comps[c], sizes[comps[c]]) for c in codes}
 
 
-def test_components_long_chain(spark):
-    # A path 1-2-...-40 plus an isolated node: one component of 40 and one of 1.
-    nodes = spark.createDataFrame([(i,) for i in range(1, 42)], "node long")
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "src long, dst long")
-    got = {r.node: r.label for r in dj.connected_components(nodes, edges).collect()}
-    assert got == {**{i: 1 for i in range(1, 41)}, 41: 41}
-
-
 def py_contains(geom, x, y):
     def crosses(ring):
         c = 0

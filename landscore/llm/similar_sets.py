@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from landscore.llm.exchange import GROUP_BYTES, PACKED, Entries, bucket_count, hash_bucket, key_bucket, pack
 from landscore.llm.keys import KEYS, attach, keyed, original_id, stored
 from landscore.llm.words import U64, Texts, column_bytes, gathered, hash_words, mix, slices, split_words, window_hashes
-from landscore.plans.districts import connected_components
+from landscore.operators.components import connected_components
 
 #: Leading sets that each set is compared with before the groups are formed.
 LEADERS = 2

@@ -91,18 +91,20 @@ def bind_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Data lines (line_no > 1) decoded, stripped, split and bound to their
-    own file's header, with a ``status`` per line for the given state rules."""
-    headers = bind_headers(lines) if headers is None else headers
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (line_no > 1) decoded, stripped and split into fields."""
     data = with_file_key(lines.where(F.col("line_no") > 1))
     text = decode_strict(F.col("line"))
-    parsed = data.select(
-        "archive", "member", "line_no", "extracted_at", "line",
-        text.isNotNull().alias("valid"),
-        strip_whitespace(text).alias("stripped"),
-    ).withColumn("fields", split_fields(F.col("stripped")))
-    parsed = parsed.withColumn("n_fields", F.size("fields").cast("int"))
+    parsed = data.withColumns({"valid": text.isNotNull(), "stripped": strip_whitespace(text)}) \
+        .withColumn("fields", split_fields(F.col("stripped")))
+    return parsed.withColumn("n_fields", F.size("fields").cast("int"))
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Data lines split into fields (see :func:`split_lines`) and bound to
+    their own file's header."""
+    headers = bind_headers(lines) if headers is None else headers
+    parsed = split_lines(lines.select("archive", "member", "line_no", "extracted_at", "line"))
     return parsed.join(stored_side(headers.drop("header")), FILE_KEY, "left")
 
 

@@ -1,0 +1,87 @@
+"""Binds streamed parcel lines to the header of their file, in whatever order they arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from ..functions.text import is_valid_utf8
+from ..plans import parcels as pc
+
+#: Parts of a file whose lines wait apart, so that a huge file is spread over tasks.
+SHARES = 64
+#: Waiting lines given out at once.
+ROWS = 10_000
+_LINE = ["line_no", "micros", "line"]
+_KEY = [*pc.FILE_KEY, "share"]
+_BOUND = "archive string, member string, line_no long, micros long, line binary, head string"
+
+
+class HeaderWait(StatefulProcessor):
+    """Keeps the lines of one share of a file until the file's header is known."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.head = handle.getValueState("head", "head string")
+        self.waiting = handle.getListState("waiting", "line_no long, micros long, line binary")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        head = self.head.get()[0] if self.head.exists() else None
+
+        def bound(lines: pd.DataFrame) -> pd.DataFrame:
+            return lines[_LINE].assign(archive=key[0], member=key[1], head=head)[[*pc.FILE_KEY, *_LINE, "head"]]
+
+        for some in rows:
+            heads, lines = some["head"].dropna(), some[some["head"].isna()]
+            if head is None and len(heads):
+                head = heads.iloc[0]
+                self.head.update((head,))
+                yield from map(bound, self._released())
+            if head is None:
+                early = lines[lines["readable"]]
+                if len(early):
+                    self.waiting.appendList(list(early[_LINE].itertuples(index=False, name=None)))
+                lines = lines[~lines["readable"]]
+            if len(lines):
+                yield bound(lines)
+
+    def _released(self) -> Iterator[pd.DataFrame]:
+        if self.waiting.exists():
+            some = []
+            for line in self.waiting.get():
+                some.append(tuple(line))
+                if len(some) == ROWS:
+                    yield pd.DataFrame(some, columns=_LINE)
+                    some = []
+            if some:
+                yield pd.DataFrame(some, columns=_LINE)
+            self.waiting.clear()
+
+    def close(self) -> None:
+        pass
+
+
+def bound_lines(lines: DataFrame) -> DataFrame:
+    """The parsed data lines of a stream (see :func:`landscore.plans.parcels.parse_lines`).
+
+    A line is given out in the batch in which its file's header is known, but
+    one that is not UTF-8 at once. If a file's header arrives again, the first
+    one stays.
+    """
+    header = pc.bind_headers(lines).drop("header")
+    places = [c for c in header.columns if c not in pc.FILE_KEY]
+    no_line = [F.lit(None).cast(t).alias(c) for c, t in (("line_no", "long"), ("micros", "long"), ("line", "binary"))]
+    heads = header.select(*pc.FILE_KEY, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"), *no_line,
+                          F.to_json(F.struct(*places)).alias("head"), F.lit(True).alias("readable"))
+    data = pc.with_file_key(lines.where("line_no > 1")).select(
+        *pc.FILE_KEY, F.pmod(F.xxhash64("line_no"), F.lit(SHARES)).cast("int").alias("share"),
+        "line_no", F.unix_micros("extracted_at").alias("micros"), "line", F.lit(None).cast("string").alias("head"),
+        is_valid_utf8(F.col("line")).alias("readable"))
+    bound = data.unionByName(heads).groupBy(*_KEY).transformWithStateInPandas(
+        HeaderWait(), outputStructType=_BOUND, outputMode="Append", timeMode="None")
+    found = F.from_json("head", ", ".join(f"{c} int" for c in places))
+    return (pc.split_lines(bound.withColumn("extracted_at", F.timestamp_micros("micros")).withColumn("head", found))
+            .select("*", "head.*").drop("head", "micros"))

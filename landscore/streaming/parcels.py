@@ -1,73 +1,42 @@
 """Streaming parcel jobs: state extract, current-parcel upsert and county
 counts over archive lines that arrive in any order.
 
-A data line can arrive before its archive's header. Each micro-batch stores
-the headers it sees, parses the lines whose header is known and parks the
-others in a pending table; parked lines are released in the batch where
-their header first arrives. Undecodable lines need no header and are
-quarantined as they arrive. All tables are batch-keyed (see
-:mod:`landscore.streaming.batches`), so a replayed batch replaces its own
-output and every line is delivered once.
+A data line can arrive before its file's header. Such lines wait in Spark's
+state store until the header comes; see :mod:`landscore.streaming.headers`.
+What is known of each parcel is kept there too, so a batch reads and writes
+only what its own lines touch, however much came before. Batch outputs are
+batch-keyed (see :mod:`landscore.streaming.batches`), so a replayed batch
+adds nothing and every line is delivered once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from ..functions.text import is_valid_utf8
-from ..operators.tables import first_by_order, null_safe_join
+from ..operators.tables import last_by_order
 from ..plans import parcels as pc
+from ..sources.markers import exists
 from ..sources.parcels import PARCEL_LINES_SCHEMA
-from .batches import committed_path, latest_batch, read_batches, write_batch
-
+from .batches import read_batches, write_batch
+from .headers import bound_lines
 
-def _headers_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], PARCEL_LINES_SCHEMA)
-    return pc.bind_headers(empty).schema
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class HeaderHold:
-    """Binds streamed lines to their archive's header, parking early lines."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.headers = f"{root}/headers"
-        self.pending = f"{root}/pending"
-        self.header_schema = _headers_schema(spark)
-
-    def resolve(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Parsed data lines of this batch that can be read now (see
-        :func:`landscore.plans.parcels.parse_lines`)."""
-        spark, key = self.spark, pc.FILE_KEY
-        lines = pc.with_file_key(lines)
-        write_batch(pc.bind_headers(lines), self.headers, batch_id)
-        known = read_batches(spark, self.headers, self.header_schema, upto=batch_id)
-        first = first_by_order(known, key, ["batch"])
-        earlier = read_batches(spark, self.headers, self.header_schema, before=batch_id) \
-            .select(*key).distinct()
-        fresh = first.where(F.col("batch") == batch_id).select(*key) \
-            .join(earlier, key, "left_anti")
-        data = lines.where(F.col("line_no") > 1)
-        decodable = is_valid_utf8(F.col("line"))
-        waiting = data.where(decodable).join(first.select(*key), key, "left_anti")
-        write_batch(waiting, self.pending, batch_id)
-        ready = data.join(first.select(*key), key, "left_semi") \
-            .unionByName(data.where(~decodable).join(first.select(*key), key, "left_anti"))
-        released = read_batches(spark, self.pending, PARCEL_LINES_SCHEMA, before=batch_id) \
-            .drop("batch").join(fresh, key, "left_semi")
-        headers = first.drop("batch")
-        # parse_lines also filters line_no > 1; header rows are not in these frames.
-        return pc.parse_lines(ready.unionByName(released), headers)
-
-
-def _run(source: DataFrame, process, checkpoint: str) -> StreamingQuery:
-    q = (source.writeStream.foreachBatch(process)
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
+def _finish(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream over all that has arrived, with its state on disk instead of in memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+    query.awaitTermination()
 
 
 class StateExtractStream:
@@ -76,109 +45,86 @@ class StateExtractStream:
 
     def __init__(self, spark: SparkSession, root: str, state: str = pc.DEFAULT_STATE):
         self.spark, self.root, self.state = spark, root, state
-        self.hold = HeaderHold(spark, root)
         self.rows = f"{root}/rows"
         self.quarantine = f"{root}/quarantine"
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        classified = self.hold.resolve(batch, batch_id).withColumn(
-            "status", pc.line_status(self.state)).persist()
+    def process(self, parsed: DataFrame, batch_id: int) -> None:
+        """Store the outputs of a batch of parsed lines."""
+        classified = parsed.withColumn("status", pc.line_status(self.state)).persist()
         write_batch(pc.extract_rows(classified), self.rows, batch_id)
         write_batch(pc.extract_quarantine(classified), self.quarantine, batch_id)
         classified.unpersist()
-        batch.unpersist()
 
-    def run(self, source: DataFrame) -> StreamingQuery:
-        return _run(source, self.process, f"{self.root}/_checkpoint")
+    def run(self, source: DataFrame) -> None:
+        _finish(self.spark, bound_lines(source).writeStream.foreachBatch(self.process), f"{self.root}/_checkpoint")
 
     def result(self) -> DataFrame:
         schema = "archive string, line_no long, clip string, line string"
         return read_batches(self.spark, self.rows, schema).drop("batch")
 
 
-class ParcelUpsertStream:
-    """Keep the current one-row-per-CLIP table up to date. Each batch merges
-    its listings into the previous version and writes the next one; an older
-    listing never replaces a newer one, whatever the arrival order."""
+class KeyedStream:
+    """A table by key over streamed lines, which the state store keeps up to date.
+
+    A first stream binds lines to headers and appends what ``pick`` takes
+    from them to ``picked``. A second one groups that with ``group`` and adds
+    the groups that a batch changed to ``changes``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, pick: Callable[[DataFrame], DataFrame],
+                 group: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.pick, self.group = spark, root, pick, group
+        self.picked = f"{root}/picked"
+        self.changes = f"{root}/changes"
+        empty = pick(pc.parse_lines(spark.createDataFrame([], PARCEL_LINES_SCHEMA)))
+        self.picked_schema, self.schema = empty.schema, group(empty).schema
+
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, self.changes, batch_id)
+
+    def run(self, source: DataFrame) -> None:
+        picked = self.pick(bound_lines(source)).writeStream.format("parquet").option("path", self.picked)
+        _finish(self.spark, picked, f"{self.root}/_picked")
+        if exists(self.spark, self.picked):
+            rows = self.spark.readStream.schema(self.picked_schema).parquet(self.picked)
+            changed = self.group(rows).writeStream.outputMode("update").foreachBatch(self.process)
+            _finish(self.spark, changed, f"{self.root}/_changes")
+
+    def changed_groups(self) -> DataFrame:
+        """Each group as it was after every batch that changed it."""
+        return read_batches(self.spark, self.changes, self.schema).drop("batch")
+
+
+class ParcelUpsertStream(KeyedStream):
+    """Keep the current one-row-per-CLIP table up to date. An older listing
+    never replaces a newer one, whatever the arrival order."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.hold = HeaderHold(spark, root)
-        self.table = f"{root}/current"
-
-    def _schema(self):
-        empty = self.spark.createDataFrame([], PARCEL_LINES_SCHEMA)
-        return pc.listings(pc.parse_lines(empty)).schema
-
-    def current(self, before: int | None = None) -> DataFrame | None:
-        b = latest_batch(self.spark, self.table, before)
-        if b is None:
-            return None
-        return self.spark.read.schema(self._schema()).parquet(
-            committed_path(self.spark, self.table, b))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        incoming = pc.listings(self.hold.resolve(batch, batch_id))
-        merged = pc.upsert_parcels(self.current(before=batch_id), incoming)
-        write_batch(merged, self.table, batch_id)
-        batch.unpersist()
-
-    def run(self, source: DataFrame) -> StreamingQuery:
-        return _run(source, self.process, f"{self.root}/_checkpoint")
+        super().__init__(spark, root, pc.listings, lambda rows: last_by_order(rows, ["clip"], pc.LISTING_ORDER))
 
     def result(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            return self.spark.createDataFrame([], self._schema())
-        return cur
+        return pc.upsert_parcels(None, self.changed_groups())
 
 
-class CountyCountsStream:
-    """Running line and distinct-parcel counts per county code.
-
-    Each batch stores its per-county line counts and the (county, CLIP)
-    pairs not seen in earlier batches, so the running result is a sum and a
-    count over compact tables, exact at every batch.
-    """
+class CountyCountsStream(KeyedStream):
+    """Running line and distinct-parcel counts per county code, exact at every
+    batch. Lines are counted per county and CLIP, so the largest county is
+    spread over all tasks."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-        self.hold = HeaderHold(spark, root)
-        self.counts = f"{root}/counts"
-        self.seen = f"{root}/seen"
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        parsed = self.hold.resolve(batch, batch_id)
-        counted = parsed.where(F.col("valid") & (F.col("n_fields") >= F.col("field_count"))) \
-            .select(pc.field("FIPS CODE").alias("fips_code"), pc.field(pc.CLIP_FIELD).alias("clip")) \
-            .persist()
-        write_batch(counted.groupBy("fips_code").agg(F.count(F.lit(1)).alias("lines")),
-                    self.counts, batch_id)
-        pairs = counted.where(F.col("clip").isNotNull()).distinct()
-        old = read_batches(self.spark, self.seen, "fips_code string, clip string",
-                           before=batch_id).drop("batch")
-        new = pairs.join(old, pairs.fips_code.eqNullSafe(old.fips_code)
-                         & (pairs.clip == old.clip), "left_anti")
-        write_batch(new, self.seen, batch_id)
-        counted.unpersist()
-        batch.unpersist()
-
-    def run(self, source: DataFrame) -> StreamingQuery:
-        return _run(source, self.process, f"{self.root}/_checkpoint")
+        super().__init__(spark, root, self._counted,
+                         lambda rows: rows.groupBy("fips_code", "clip").agg(F.count("*").alias("lines")))
+
+    @staticmethod
+    def _counted(parsed: DataFrame) -> DataFrame:
+        return parsed.where(F.col("valid") & (F.col("n_fields") >= F.col("field_count"))).select(
+            pc.field("FIPS CODE").alias("fips_code"), pc.field(pc.CLIP_FIELD).alias("clip"))
 
     def result(self) -> DataFrame:
-        counts = read_batches(self.spark, self.counts, "fips_code string, lines long") \
-            .groupBy("fips_code").agg(F.sum("lines").alias("lines"))
-        seen = read_batches(self.spark, self.seen, "fips_code string, clip string") \
-            .groupBy("fips_code").agg(F.count(F.lit(1)).alias("parcels"))
-        j = null_safe_join(counts, seen, ["fips_code"], "left")
+        latest = self.changed_groups().groupBy("fips_code", "clip").agg(F.max("lines").alias("lines"))
+        counts = latest.groupBy("fips_code").agg(F.sum("lines").alias("lines"), F.count("clip").alias("parcels"))
         total = counts.agg(F.sum("lines")).scalar()
-        return j.select("fips_code", F.col("lines").cast("bigint").alias("lines"),
-                        F.coalesce("parcels", F.lit(0)).cast("bigint").alias("parcels"),
-                        (F.col("lines") / total).alias("share"))
+        return counts.withColumn("share", F.col("lines") / total)
 
 
 def parcel_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:

@@ -57,8 +57,9 @@ def test_replayed_batch_adds_nothing(spark, data_dir):
     root = tempfile.mkdtemp(prefix="landscore-stream-replay-")
     lines = pc.read_parcel_lines(spark, os.path.join(data_dir, "sf0.001"))
     job = sp.StateExtractStream(spark, root)
-    half = lines.where(F.col("line_no") % 2 == 0)
-    job.process(lines.where(F.col("line_no") % 2 == 1), 0)
+    parsed = pc.parse_lines(lines)
+    half = parsed.where(F.col("line_no") % 2 == 0)
+    job.process(parsed.where(F.col("line_no") % 2 == 1), 0)
     job.process(half, 1)
     once = spark_rows(job.result())
     job.process(half, 1)
@@ -84,6 +85,25 @@ def test_upsert_and_counts_streams_equal_batch(spark, data_dir):
     assert got == want
 
 
+def test_batches_write_only_what_they_change(spark):
+    # Made-up parcels: the second file lists one of three anew, and another with an older date.
+    src = tempfile.mkdtemp(prefix="landscore-stream-src-")
+    root = tempfile.mkdtemp(prefix="landscore-upsert-")
+
+    def listing(n, clip, day, county):
+        return ("z.zip", "z.txt", n, T0 + dt.timedelta(days=day), bytearray(f"{clip:010}|MI|{county}".encode()))
+
+    head = ("z.zip", "z.txt", 1, T0, bytearray(b"CLIP|SITUS STATE|FIPS CODE"))
+    _write_files(spark, [head] + [listing(n, n, 5, "26001") for n in (2, 3, 4)], PARCEL_LINES_SCHEMA, src)
+    sp.ParcelUpsertStream(spark, root).run(sp.parcel_line_stream(spark, src))
+    _write_files(spark, [listing(5, 2, 9, "26003"), listing(6, 3, 1, "26005")], PARCEL_LINES_SCHEMA, src)
+    job = sp.ParcelUpsertStream(spark, root)
+    job.run(sp.parcel_line_stream(spark, src))
+    assert {r.clip: r.fips_code for r in job.result().collect()} == {2: "26003", 3: "26001", 4: "26001"}
+    per_batch = read_batches(spark, job.changes, job.schema).groupBy("batch").count().orderBy("batch").collect()
+    assert [r["count"] for r in per_batch] == [3, 2]
+
+
 def test_tile_streams_equal_batch(spark, data_dir):
     root_dir = os.path.join(data_dir, "odd")
     responses = lc.read_table(spark, root_dir, "tile_responses", st.TILE_RESPONSES_SCHEMA)

@@ -22,6 +22,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import stored_side
 from ..session import work_path
 from ..sources.sinks import write_table
 from .spatial import (DEFAULT_SCHOOL_YEAR, mi_parcel_points,
@@ -147,15 +148,15 @@ def parcel_model_features(spark: SparkSession, root: str,
     public school and its distance, and the scored schools within five
     kilometres with their mean log score."""
     from .spatial import parcel_nearest_school
-    cur = mi_parcel_points(spark, root).select(
+    cur = stored_side(mi_parcel_points(spark, root).select(
         "clip", "total_value_calculated", "size_living", "fips_code",
-        "property_indicator_code", "block_level_latitude", "block_level_longitude")
-    district = parcel_with_district_score(spark, root, school_year).groupBy("clip").agg(
+        "property_indicator_code", "block_level_latitude", "block_level_longitude"))
+    district = parcel_with_district_score(spark, root, school_year, cur).groupBy("clip").agg(
         F.min(F.struct("district_code", "district_log_score")).alias("_d"))
-    nearest = parcel_nearest_school(spark, root).select(
+    nearest = parcel_nearest_school(spark, root, cur).select(
         "clip", F.col("school_code").alias("nearest_school_code"),
         F.col("distance_m").alias("nearest_school_m"))
-    radius = parcel_school_score_radius(spark, root, school_year)
+    radius = parcel_school_score_radius(spark, root, school_year, points=cur)
     j = cur.join(district, "clip", "left").join(nearest, "clip", "left").join(radius, "clip", "left")
     return j.select("clip", "total_value_calculated", "size_living", "fips_code",
                     "property_indicator_code", "block_level_latitude", "block_level_longitude",

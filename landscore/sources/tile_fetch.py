@@ -15,7 +15,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,25 +48,28 @@ def is_complete(status: int, body: str | None) -> bool:
             and str(reply.get("exceededTransferLimit", False)).lower() != "true")
 
 
-def fetch_tiles(urls: DataFrame, run_id: int, fetch: Callable[[str], tuple[int, str | None]] = http_get,
+def fetch_tiles(urls: DataFrame, run_id: int, fetch: Callable[..., tuple[int, str | None]] = http_get,
                 partitions: int = 8, retries: int = 2, backoff_s: float = 1.0,
-                path: str | None = None) -> DataFrame:
+                path: str | None = None, given: Sequence[str] = ()) -> DataFrame:
     """One row per request attempt for every (grid_n, tile_id, url) row.
 
     A tile is asked for again while its response is not complete, up to
     ``retries`` extra attempts. Exceptions become status 599 with the error
-    text as body. The responses are written to ``path`` (by default a new
+    text as body. ``fetch`` gets the URL and the row's ``given`` columns, such as
+    what to send with the request. The responses are written to ``path`` (by default a new
     folder below the checkpoint root) before this returns, so whatever reads
     them later does not ask the service again.
     """
     def run(batches):
         for batch in batches:
-            for grid_n, tile_id, url in zip(*[batch[c].to_pylist() for c in ("grid_n", "tile_id", "url")]):
+            # One row at a time, as what is given can be large.
+            for row in zip(*[batch[c] for c in ("grid_n", "tile_id", "url", *given)]):
+                grid_n, tile_id, url, *more = [cell.as_py() for cell in row]
                 for attempt in range(retries + 1):
                     if attempt:
                         time.sleep(backoff_s * attempt)
                     try:
-                        status, body = fetch(url)
+                        status, body = fetch(url, *more)
                     except Exception as e:  # any transport failure is recorded
                         status, body = 599, f"{type(e).__name__}: {e}"
                     now = dt.datetime.now(dt.timezone.utc)
@@ -77,5 +80,5 @@ def fetch_tiles(urls: DataFrame, run_id: int, fetch: Callable[[str], tuple[int,
                         break
 
     path = path or work_path(urls.sparkSession, "tile-responses")
-    write_table(urls.select("grid_n", "tile_id", "url").repartition(partitions).mapInArrow(run, RESPONSE_SCHEMA), path)
+    write_table(urls.select("grid_n", "tile_id", "url", *given).repartition(partitions).mapInArrow(run, RESPONSE_SCHEMA), path)
     return urls.sparkSession.read.parquet(path)

@@ -82,3 +82,15 @@ def test_completeness():
     for status, body in ((502, '{"features": []}'), (200, '{"features": ['), (200, '{"error": {}, "features": []}'), (200, "[]"),
                          (200, '{"features": [], "exceededTransferLimit": true}'), (200, ""), (200, None)):
         assert not is_complete(status, body)
+
+
+def test_requests_get_the_columns_of_their_own_tile(spark):
+    # Made-up addresses and tokens.
+    urls = spark.createDataFrame([(2, i, f"http://tiles.test/{i}", [f"token {i}"]) for i in range(1, 5)],
+                                 "grid_n int, tile_id int, url string, tokens array<string>")
+
+    def fetch(url, tokens):
+        return 200, json.dumps({"features": [url, *tokens]})
+
+    got = {r.tile_id: json.loads(r.body)["features"] for r in fetch_tiles(urls, 1, fetch, given=["tokens"]).collect()}
+    assert got == {i: [f"http://tiles.test/{i}", f"token {i}"] for i in range(1, 5)}

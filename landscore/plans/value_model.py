@@ -38,11 +38,11 @@ SEED = 42
 
 def model_rows(spark: SparkSession, root: str, school_year: str = DEFAULT_SCHOOL_YEAR) -> DataFrame:
     """Eligible parcels with their features and label."""
-    cur = mi_parcel_points(spark, root).where(
-        (F.col("total_value_calculated") > 0) & (F.col("size_living") > 0))
-    district = parcel_with_district_score(spark, root, school_year).groupBy("clip").agg(
+    cur = stored_side(mi_parcel_points(spark, root).where(
+        (F.col("total_value_calculated") > 0) & (F.col("size_living") > 0)))
+    district = parcel_with_district_score(spark, root, school_year, cur).groupBy("clip").agg(
         F.avg("district_log_score").alias("district_log_score"))
-    radius = parcel_school_score_radius(spark, root, school_year)
+    radius = parcel_school_score_radius(spark, root, school_year, points=cur)
     rows = cur.join(district, "clip", "left").join(radius, "clip", "left")
     return rows.select(
         "clip", "total_value_calculated",

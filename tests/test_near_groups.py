@@ -6,6 +6,7 @@ from statistics import median
 import numpy as np
 import pytest
 
+from landscore.operators import near_groups
 from landscore.operators.near_groups import near_other_group
 from landscore.operators.neighbours import distances
 from landscore.plans.border_values import district_border_value_gap
@@ -40,6 +41,23 @@ def test_cells_agree_with_all_pairs(spark, lat, lon):
     assert len(got) == len(want) > 100 and set(map(tuple, got)) == want
 
 
+def test_cells_are_listed_under_few_others(spark, monkeypatch):
+    listed = []
+
+    def counted(boxes, *args):
+        out = reached(boxes, *args)
+        listed.append(out.count() / boxes.count())
+        return out
+
+    reached = near_groups._reached
+    monkeypatch.setattr(near_groups, "_reached", counted)
+    at = np.random.default_rng(5).uniform(-0.01, 0.01, (400, 2))
+    points = [(i, int(x > 0), 44 + y, x - 84) for i, (x, y) in enumerate(at.tolist())]
+    pairs = spark.createDataFrame([(0, 1), (1, 0)], "grp long, other long")
+    assert near_other_group(spark.createDataFrame(points, "id long, grp long, lat double, lon double"), pairs, 500.0).count()
+    assert len(listed) == 2 and max(listed) < 20
+
+
 def test_radius_search_across_the_date_line(spark):
     left = spark.createDataFrame([(1, 10.0, 179.999), (2, 10.0, 180.0), (3, 10.0, 0.0)], "lid long, lat double, lon double")
     right = spark.createDataFrame([(7, 10.0, -179.999), (8, 90.0, 0.0)], "rid long, lat double, lon double")

@@ -20,7 +20,7 @@ from ..functions.text import is_valid_utf8
 from ..operators.tables import first_by_order, null_safe_join
 from ..plans import parcels as pc
 from ..sources.parcels import PARCEL_LINES_SCHEMA
-from .batches import committed_path, latest_batch, read_batches, write_batch
+from .batches import batch_ids, committed_path, read_batches, write_batch
 
 
 def _headers_schema(spark: SparkSession):
@@ -97,10 +97,37 @@ class StateExtractStream:
         return read_batches(self.spark, self.rows, schema).drop("batch")
 
 
+#: Runs of one size that are merged into the next larger one.
+RUNS_MERGED = 8
+
+
+def live_runs(batches: list[int]) -> list[int]:
+    """The batches whose runs together hold the table after all of ``batches`` (ascending).
+
+    Every ``RUNS_MERGED``-th run also takes in the ones of its size before it, so a
+    run holds a power of ``RUNS_MERGED`` batches, larger ones first.
+    """
+    size = 1
+    while size * RUNS_MERGED <= len(batches):
+        size *= RUNS_MERGED
+    end, runs = 0, []
+    while size:
+        while end + size <= len(batches):
+            end += size
+            runs.append(batches[end - 1])
+        size //= RUNS_MERGED
+    return runs
+
+
 class ParcelUpsertStream:
-    """Keep the current one-row-per-CLIP table up to date. Each batch merges
-    its listings into the previous version and writes the next one; an older
-    listing never replaces a newer one, whatever the arrival order."""
+    """Keep the current one-row-per-CLIP table up to date; an older listing
+    never replaces a newer one, whatever the arrival order.
+
+    The table is stored as a few runs, each with one row per CLIP. A batch merges
+    its listings by CLIP into a new run, together with the earlier runs that this
+    one replaces (see :func:`live_runs`), and readers merge what is left. So a
+    row is written again a few times, not in every later batch.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -111,17 +138,24 @@ class ParcelUpsertStream:
         empty = self.spark.createDataFrame([], PARCEL_LINES_SCHEMA)
         return pc.listings(pc.parse_lines(empty)).schema
 
+    def _read(self, runs: list[int]) -> DataFrame:
+        return self.spark.read.schema(self._schema()).parquet(
+            *[committed_path(self.spark, self.table, b) for b in runs])
+
     def current(self, before: int | None = None) -> DataFrame | None:
-        b = latest_batch(self.spark, self.table, before)
-        if b is None:
+        runs = live_runs([b for b in batch_ids(self.spark, self.table) if before is None or b < before])
+        if not runs:
             return None
-        return self.spark.read.schema(self._schema()).parquet(
-            committed_path(self.spark, self.table, b))
+        rows = self._read(runs)
+        return rows if len(runs) == 1 else pc.upsert_parcels(None, rows)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         incoming = pc.listings(self.hold.resolve(batch, batch_id))
-        merged = pc.upsert_parcels(self.current(before=batch_id), incoming)
+        earlier = [b for b in batch_ids(self.spark, self.table) if b < batch_id]
+        kept = live_runs([*earlier, batch_id])
+        replaced = [b for b in live_runs(earlier) if b not in kept]
+        merged = pc.upsert_parcels(self._read(replaced) if replaced else None, incoming)
         write_batch(merged, self.table, batch_id)
         batch.unpersist()
 

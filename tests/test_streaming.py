@@ -84,6 +84,27 @@ def test_upsert_and_counts_streams_equal_batch(spark, data_dir):
     assert got == want
 
 
+def test_upsert_does_not_rewrite_the_table_in_every_batch(spark, tmp_path):
+    job = sp.ParcelUpsertStream(spark, str(tmp_path))
+    for b in range(9):
+        # Made up: a new parcel in each batch, and ever older listings of one parcel.
+        lines = [_line("z.zip", 2 + b, b"%010d|MI|26001" % b), _line("z.zip", 100 - b, b"0000000999|MI|26001")]
+        if b == 0:
+            lines.append(_line("z.zip", 1, b"CLIP|SITUS STATE|FIPS CODE"))
+        job.process(spark.createDataFrame(lines, PARCEL_LINES_SCHEMA), b)
+        if b in (2, 7, 8):
+            got = {r.clip: r.line_no for r in job.current().collect()}
+            assert got == {999: 100} | {i: 2 + i for i in range(b + 1)} and job.current().count() == len(got)
+    assert spark.read.option("recursiveFileLookup", True).parquet(job.table).count() < 2 * 18
+
+
+def test_runs_hold_every_batch_once():
+    assert sp.live_runs([]) == []
+    assert sp.live_runs(list(range(7))) == list(range(7))
+    assert sp.live_runs(list(range(8))) == [7]
+    assert sp.live_runs(list(range(64 + 8 + 2))) == [63, 71, 72, 73]
+
+
 def test_tile_streams_equal_batch(spark, data_dir):
     root_dir = os.path.join(data_dir, "odd")
     responses = lc.read_table(spark, root_dir, "tile_responses", st.TILE_RESPONSES_SCHEMA)
